@@ -1,0 +1,20 @@
+"""Sort keys usable inside ``min(struct(...))`` aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nulls_last(*cols: str) -> list[Column]:
+    """Sort-key columns that order each of ``cols`` ascending with nulls last.
+
+    Spark compares structs field by field with nulls first, so every nullable
+    field is preceded by its null test (false sorts before true). Spark already
+    orders NaN above every number, which is the order the dedupe rules want.
+    """
+    out: list[Column] = []
+    for c in cols:
+        out.append(F.col(c).isNull().alias(f"_{c}_isnull"))
+        out.append(F.col(c).alias(f"_{c}_key"))
+    return out
