@@ -4,7 +4,7 @@ The baseline is a grouped aggregate per peer group (for the whole fleet: per
 day) joined back to the scored rows. A peer-group window would put every
 entity of a day in one task; the aggregate combines map-side instead, and the
 joined-back baseline has one row per group, which is broadcast only when its
-size is proven (days in the grid range) or counted.
+size is proven (for the fleet: the days in the grid range).
 """
 
 from __future__ import annotations
@@ -87,8 +87,8 @@ def score_against_peers(
     """Add baseline mean and stddev, bounds, ``z_score`` and ``is_anomaly`` to each row.
 
     Each row is part of its own peer group. ``baseline_rows`` is a proven upper
-    bound on the number of peer groups; when absent the baseline is counted
-    before deciding whether to broadcast it.
+    bound on the number of peer groups; without it the baseline is joined by
+    shuffle. Rows whose peer key is null have no group and are dropped.
     """
     base = peer_baseline(
         df,

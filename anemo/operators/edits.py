@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast
+from anemo.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast, row_bound
 
 # Cells an edit may target and the actions it may take.
 EDITABLE_COLUMNS = ["wind_speed", "power_output", "wind_direction"]
@@ -46,7 +46,7 @@ def apply_keyed_edits(
     """
     keys = keys or ["turbine_id", "timestamp"]
     valid = normalise_edits(edits).where("_valid")
-    edit_rows = edits.count()
+    edit_rows = row_bound(edits)
     drops = valid.where(F.col("_action") == "drop").select(*keys).distinct()
     winning = valid.where(F.col("_action").isin("null", "set")).groupBy(*keys, "_column").agg(
         F.max(F.struct("issued_at", "edit_id", "_action", "value")).alias("_w")
@@ -82,7 +82,7 @@ def edit_rejections(
     # (small) set of edit keys rather than collecting all reading keys.
     matched = (
         readings.select(*keys)
-        .join(maybe_broadcast(edit_keys, edits.count(), max_broadcast_rows), keys, "left_semi")
+        .join(maybe_broadcast(edit_keys, row_bound(edits), max_broadcast_rows), keys, "left_semi")
         .distinct()
         .withColumn("_matched", F.lit(True))
     )

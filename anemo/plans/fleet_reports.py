@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.time import micros, utc_hour_of_day
 from anemo.operators.anomaly import score_against_peers
-from anemo.operators.joins import join_small
+from anemo.operators.joins import join_small, row_bound
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
 from anemo.operators.runs import consecutive_runs
 from anemo.operators.summary import daily_stats
@@ -54,8 +54,9 @@ def country_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy, turbines and sites per country through the registry and the site table."""
     per_day = _energy_per_turbine_day(_run(spark, data_dir).full)
     reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
-    sites = tables.sites(spark, data_dir).select("site_code", "country_code")
-    located = join_small(reg, sites, "site_code", "inner", max_rows=DIMENSION_ROW_LIMIT)
+    site_table = tables.sites(spark, data_dir)
+    sites = site_table.select("site_code", "country_code")
+    located = join_small(reg, sites, "site_code", "inner", known_rows=row_bound(site_table), max_rows=DIMENSION_ROW_LIMIT)
     joined = per_day.join(located, "turbine_id", "inner")
     return joined.groupBy("country_code", "event_date").agg(
         F.count_distinct("site_code").alias("sites"),
@@ -82,8 +83,16 @@ def site_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_factor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean cleaned power over the rated power of the turbine's model."""
     stats = daily_stats(_run(spark, data_dir).full)
-    models = tables.turbine_models(spark, data_dir).select("model_code", "rated_power_mw")
-    reg = join_small(_registry(spark, data_dir, "model_code"), models, "model_code", "inner", max_rows=DIMENSION_ROW_LIMIT)
+    model_table = tables.turbine_models(spark, data_dir)
+    models = model_table.select("model_code", "rated_power_mw")
+    reg = join_small(
+        _registry(spark, data_dir, "model_code"),
+        models,
+        "model_code",
+        "inner",
+        known_rows=row_bound(model_table),
+        max_rows=DIMENSION_ROW_LIMIT,
+    )
     joined = stats.join(reg, "turbine_id", "inner")
     return joined.select(
         "turbine_id",
@@ -300,14 +309,19 @@ def anomaly_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly scoring with peers limited to the same site and day."""
-    stats = daily_stats(_run(spark, data_dir).full)
+    run = _run(spark, data_dir)
+    stats = daily_stats(run.full)
     reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
     located = stats.join(reg, "turbine_id", "inner")
+    # Peer groups are (site, day): at most the registry's sites times the days
+    # of the grid, counted on the small registry instead of the scored rows.
+    sites = reg.select("site_code").distinct().count()
     scored = score_against_peers(
         located,
         ["site_code", "event_date"],
         mean_col="peer_mean_power_mw",
         stddev_col="peer_stddev_power_mw",
+        baseline_rows=sites * run.bounds.days,
         extra_baseline_cols=True,
     )
     return scored.select(

@@ -55,30 +55,30 @@ def _write_by_day(df: DataFrame, table: str, day: str = "event_date") -> None:
 def publish(
     spark: SparkSession,
     cleaned: DataFrame,
+    days: int,
     database: str = DATABASE,
     threshold: float = 2.0,
-    summary_from=None,
 ) -> tuple[str, str]:
-    """Write the cleaned table, derive the summary from it, write that; return both table names."""
+    """Write the cleaned table, derive the summary from it, write that; return both table names.
+
+    ``days`` bounds the number of calendar days in ``cleaned`` (the grid's day
+    count), which sizes the broadcast of the per-day fleet baseline.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     cleaned_name = f"{_quote(database)}.{_quote(CLEANED_TABLE)}"
     summary_name = f"{_quote(database)}.{_quote(SUMMARY_TABLE)}"
     _write_by_day(cleaned, cleaned_name)
     written = spark.table(cleaned_name)
-    summary = (summary_from or _summary_of_cleaned)(written, threshold)
-    _write_by_day(summary, summary_name)
+    summary = daily_summary(written)
+    scored = score_against_peers(summary, ["event_date"], k=threshold, baseline_rows=days)
+    _write_by_day(scored.select(*SUMMARY_COLUMNS), summary_name)
     return cleaned_name, summary_name
 
 
-def _summary_of_cleaned(cleaned: DataFrame, threshold: float) -> DataFrame:
-    summary = daily_summary(cleaned)
-    return score_against_peers(summary, ["event_date"], k=threshold).select(*SUMMARY_COLUMNS)
-
-
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned readings and the daily summary; report rows per table and day."""
     run = clean_readings(tables.readings(spark, data_dir))
-    cleaned_name, summary_name = publish(spark, run.cleaned)
+    cleaned_name, summary_name = publish(spark, run.cleaned, run.bounds.days)
     parts = [
         spark.table(name).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(short).alias("table_name"), "event_date", "row_count"
@@ -100,7 +100,7 @@ def fleet_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.reading_lines(spark, data_dir)
     deduped = landed_readings(lines)
     run = clean_readings(deduped, deduped=deduped)
-    _, summary_name = publish(spark, run.cleaned)
+    _, summary_name = publish(spark, run.cleaned, run.bounds.days)
     return spark.table(summary_name).select(*SUMMARY_COLUMNS)
 
 
