@@ -17,10 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from anemo.functions.time import utc_date
 from anemo.operators import impute, outliers, timeline
+from anemo.operators.lineage import materialize
 from anemo.operators.anomaly import anomaly_report as _anomaly_report
 from anemo.operators.anomaly import peer_baseline, score_against_peers
 from anemo.operators.spec import ANOMALY_THRESHOLD, IQR_MULTIPLIER, TURBINE, FleetSpec
@@ -116,12 +116,22 @@ def clean_readings(
 
 
 def summarise(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Daily summary with completeness and fleet anomaly scores (17 columns)."""
-    summary = daily_summary(run.full, run.spec.entity, run.spec.day)
+    """Daily summary with completeness and fleet anomaly scores (17 columns).
+
+    The per-turbine daily rows feed both the scores and the per-day baseline,
+    so they are materialized once rather than recomputed by each branch.
+    """
+    summary = materialize(daily_summary(run.full, run.spec.entity, run.spec.day))
     scored = score_against_peers(summary, [run.spec.day], k=threshold, baseline_rows=run.bounds.days)
     return scored.select(*SUMMARY_COLUMNS)
 
 
+def scored_daily_stats(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Daily power statistics scored against the fleet, with the deviation side."""
+    stats = materialize(daily_stats(run.full, run.spec.entity, run.spec.day))
+    return score_against_peers(stats, [run.spec.day], k=threshold, baseline_rows=run.bounds.days, with_deviation=True)
+
+
 def _run(spark: SparkSession, data_dir: str) -> CleaningRun:
     raw = tables.readings(spark, data_dir)
     return clean_readings(raw)
@@ -246,9 +256,7 @@ def fleet_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine-day scored against its fleet's daily baseline, with the deviation side."""
-    run = _run(spark, data_dir)
-    stats = daily_stats(run.full)
-    scored = score_against_peers(stats, ["event_date"], baseline_rows=run.bounds.days, with_deviation=True)
+    scored = scored_daily_stats(_run(spark, data_dir))
     return scored.select(
         "event_date",
         "turbine_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from anemo.functions.time import micros, utc_hour_of_day
 from anemo.operators.anomaly import score_against_peers
 from anemo.operators.joins import join_small, row_bound
+from anemo.operators.lineage import materialize
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
 from anemo.operators.runs import consecutive_runs
 from anemo.operators.summary import daily_stats
@@ -270,7 +271,8 @@ def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each turbine within its day by daily mean power, with percent rank."""
     run = _run(spark, data_dir)
-    stats = daily_stats(run.full)
+    # The daily means feed the bucket cut points, the bucket counts and the ranks.
+    stats = materialize(daily_stats(run.full))
     ranked = rank_within_groups(
         stats,
         ["event_date"],
@@ -312,7 +314,8 @@ def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     stats = daily_stats(run.full)
     reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
-    located = stats.join(reg, "turbine_id", "inner")
+    # The located daily rows feed both the scores and the site baselines.
+    located = materialize(stats.join(reg, "turbine_id", "inner"))
     # Peer groups are (site, day): at most the registry's sites times the days
     # of the grid, counted on the small registry instead of the scored rows.
     sites = reg.select("site_code").distinct().count()

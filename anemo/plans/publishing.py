@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.time import utc_date
 from anemo.operators import timeline
+from anemo.operators.lineage import shared_dir
 from anemo.operators.anomaly import score_against_peers
 from anemo.operators.summary import daily_summary
 from anemo.plans.cleaning import SUMMARY_COLUMNS, clean_readings
@@ -30,18 +31,6 @@ CLEANED_TABLE = "cleaned_turbine_readings"
 SUMMARY_TABLE = "daily_turbine_summary"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job outputs.
-
-    This is ``spark.checkpoint.dir`` when the session names one, else a folder
-    inside the catalog's warehouse, which a cluster also keeps on shared storage.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_anemo_work"
-    return path.rstrip("/")
-
-
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

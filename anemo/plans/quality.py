@@ -7,12 +7,15 @@ after the raw rows are reduced per turbine, or per turbine and day.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemo.functions.numeric import is_finite, is_valid_non_negative
 from anemo.functions.time import MICROS_PER_HOUR, floor_to_step, micros, utc_date
 from anemo.operators import timeline
+from anemo.operators.lineage import materialize
 from anemo.operators.summary import completeness_pct
 from anemo.plans.cleaning import _run, summarise
 from anemo.sources import tables
@@ -25,6 +28,12 @@ MAX_NULL_SHARE = 0.05
 LATENESS_HOURS = 72
 
 
+def _materialized_run(spark: SparkSession, data_dir: str):
+    """A cleaning run whose slot table is stored once, for reports that count it several ways."""
+    run = _run(spark, data_dir)
+    return dataclasses.replace(run, full=materialize(run.full))
+
+
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.require_keys(tables.readings(spark, data_dir))
 
@@ -203,8 +212,8 @@ def quality_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile: files, turbines, rows, timestamps, null cells, slots and anomalies."""
     raw = tables.readings(spark, data_dir)
-    run = _run(spark, data_dir)
-    slot_counts = run.slots.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_missing_record").alias("m"))
+    run = _materialized_run(spark, data_dir)
+    slot_counts = run.full.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_missing_record").alias("m"))
     anomalies = summarise(run).agg(F.count_if("is_anomaly"))
     null_cells = sum(
         (F.col(c).isNull().cast("long") for c in ("timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output")),
@@ -229,7 +238,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of stage counts of a cleaning run, and whether they balance."""
     raw = tables.readings(spark, data_dir)
-    run = _run(spark, data_dir)
+    run = _materialized_run(spark, data_dir)
     keyed = F.col("timestamp").isNotNull() & F.col("turbine_id").isNotNull()
     raw_counts = raw.agg(
         F.count_distinct("source_file").alias("files"),
