@@ -29,10 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it reliably and return a frame that reads the stored copy."""
+    """Compute ``df`` once, store it reliably and return a frame that reads the stored copy.
+
+    The copy is written as Parquet into the shared folder in a single job. (An
+    eager reliable ``Dataset.checkpoint`` would run the plan twice, once to
+    count it and once to write the checkpoint, unless the data were cached.)
+    """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
