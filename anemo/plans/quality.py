@@ -354,3 +354,75 @@ def approx_site_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("_q")[1].alias("p50_speed_ms"),
         F.col("_q")[2].alias("p90_speed_ms"),
     )
+
+
+# A raw value repeated unchanged over at least this many consecutive hourly
+# slots is reported as a stuck sensor.
+STUCK_MIN_HOURS = 6
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive observed slots where a raw measure repeats the same value.
+
+    A frozen logger or a failed sensor keeps sending its last value; such runs
+    pass the IQR fences but are not real readings. Per turbine and measure, a
+    run is a maximal stretch of consecutive grid hours whose raw value is
+    present and equal; runs of at least ``STUCK_MIN_HOURS`` are reported. Zero
+    power is left out, since a stopped turbine legitimately reports 0.
+    """
+    run = _run(spark, data_dir)
+    step = ((micros("timestamp") - F.lit(run.bounds.start_micros or 0)) / F.lit(run.bounds.step_micros)).cast("long")
+    parts = []
+    for measure in ("wind_speed", "wind_direction", "power_output"):
+        value = F.col(measure).cast("double")
+        present = value.isNotNull() & ~F.isnan(value)
+        if measure == "power_output":
+            present = present & (value != 0)
+        slots = run.slots.select(
+            "turbine_id", "timestamp", step.alias("_step"), F.when(present, value).alias("_v")
+        )
+        # Consecutive equal values: a new run starts when the value or the step continuity changes.
+        w = Window.partitionBy("turbine_id").orderBy("_step")
+        prev_v = F.lag("_v").over(w)
+        prev_step = F.lag("_step").over(w)
+        starts = F.when(prev_v.isNull() | (prev_v != F.col("_v")) | (prev_step != F.col("_step") - 1), 1).otherwise(0)
+        marked = slots.where(F.col("_v").isNotNull()).withColumn("_start", starts)
+        numbered = marked.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        runs = numbered.groupBy("turbine_id", "_run").agg(
+            F.min("timestamp").alias("run_start"),
+            F.max("timestamp").alias("run_end"),
+            F.count(F.lit(1)).alias("hours"),
+            F.first("_v").alias("value"),
+        )
+        parts.append(
+            runs.where(F.col("hours") >= STUCK_MIN_HOURS).select(
+                "turbine_id", F.lit(measure).alias("measure"), "value", "run_start", "run_end", "hours"
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine and day: share of observed hours producing power, and of all grid hours.
+
+    ``producing_hours`` counts observed slots with valid positive raw power;
+    ``availability`` is producing over observed hours (null when none was
+    observed) and ``time_availability`` producing over the day's grid hours.
+    """
+    full = _run(spark, data_dir).full
+    observed = ~F.col("is_missing_record")
+    producing = observed & F.col("power_output_clean_raw").isNotNull() & (F.col("power_output_clean_raw") > 0)
+    out = full.groupBy("turbine_id", "event_date").agg(
+        F.count(F.lit(1)).alias("grid_hours"),
+        F.count_if(observed).alias("observed_hours"),
+        F.count_if(producing).alias("producing_hours"),
+    )
+    return out.select(
+        "turbine_id",
+        "event_date",
+        "grid_hours",
+        "observed_hours",
+        "producing_hours",
+        F.when(F.col("observed_hours") > 0, F.col("producing_hours") / F.col("observed_hours")).alias("availability"),
+        (F.col("producing_hours") / F.col("grid_hours")).alias("time_availability"),
+    )

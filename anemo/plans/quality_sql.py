@@ -181,3 +181,41 @@ SELECT turbine_id, date_trunc('hour', timestamp) AS hour, CAST(count(*) AS BIGIN
 FROM deduped GROUP BY 1, 2
 """
 )
+
+STUCK_SENSOR_RUNS_SQL = (
+    _W
+    + """,
+v AS (
+    SELECT turbine_id, timestamp, m.measure,
+        (epoch_us(timestamp) - (SELECT epoch_us(lo) FROM bounds)) // 3600000000 AS step,
+        CASE m.measure WHEN 'wind_speed' THEN wind_speed WHEN 'wind_direction' THEN CAST(wind_direction AS DOUBLE)
+             ELSE CASE WHEN power_output <> 0 THEN power_output END END AS val
+    FROM slots, (VALUES ('wind_speed'), ('wind_direction'), ('power_output')) m(measure)
+),
+p AS (SELECT * FROM v WHERE val IS NOT NULL AND NOT isnan(val)),
+s AS (
+    SELECT *, CASE WHEN lag(val) OVER w IS NULL OR lag(val) OVER w <> val OR lag(step) OVER w <> step - 1
+                   THEN 1 ELSE 0 END AS new_run
+    FROM p WINDOW w AS (PARTITION BY turbine_id, measure ORDER BY step)
+),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY turbine_id, measure ORDER BY step
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM s)
+SELECT turbine_id, measure, min(val) AS value, min(timestamp) AS run_start, max(timestamp) AS run_end,
+       CAST(count(*) AS BIGINT) AS hours
+FROM r GROUP BY turbine_id, measure, run_id HAVING count(*) >= 6
+"""
+)
+
+DAILY_AVAILABILITY_SQL = (
+    _W
+    + """
+SELECT turbine_id, event_date, CAST(count(*) AS BIGINT) AS grid_hours,
+       CAST(count(*) FILTER (WHERE NOT is_missing_record) AS BIGINT) AS observed_hours,
+       CAST(count(*) FILTER (WHERE NOT is_missing_record AND power_output_clean_raw > 0) AS BIGINT) AS producing_hours,
+       CASE WHEN count(*) FILTER (WHERE NOT is_missing_record) > 0 THEN
+           count(*) FILTER (WHERE NOT is_missing_record AND power_output_clean_raw > 0)
+           / count(*) FILTER (WHERE NOT is_missing_record) END AS availability,
+       count(*) FILTER (WHERE NOT is_missing_record AND power_output_clean_raw > 0) / count(*) AS time_availability
+FROM cleaned GROUP BY turbine_id, event_date
+"""
+)

@@ -25,6 +25,8 @@ CASES = [
     ("dataset_profile", Q.dataset_profile, S.DATASET_PROFILE_SQL, False),
     ("run_reconciliation", Q.run_reconciliation, S.RUN_RECONCILIATION_SQL, False),
     ("hourly_resample", Q.hourly_resample, S.HOURLY_RESAMPLE_SQL, False),
+    ("stuck_sensor_runs", Q.stuck_sensor_runs, S.STUCK_SENSOR_RUNS_SQL, False),
+    ("daily_availability", Q.daily_availability, S.DAILY_AVAILABILITY_SQL, False),
 ]
 IDS = [c[0] for c in CASES]
 

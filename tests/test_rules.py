@@ -251,3 +251,17 @@ def test_single_slot_day(spark):
     summary = {r.event_date: r for r in summarise(clean_readings(readings(spark, rows))).collect()}
     last = summary[dt.date(2022, 3, 2)]
     assert last.expected_reading_count == 1 and last.stddev_power_output_mw is None
+
+
+def test_stuck_sensor_run_is_reported(spark, scratch_dir):
+    import os
+
+    from anemo.plans import quality
+    from anemo.sources.tables import READINGS_SCHEMA as SCHEMA
+
+    rows = [(T0 + dt.timedelta(hours=h), 1, 7.0 if 3 <= h < 11 else 20.0 + h, 10 * h, 0.0, "f", ARRIVED) for h in range(20)]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(folder, "turbine_readings.parquet"))
+    runs = quality.stuck_sensor_runs(spark, folder).collect()
+    assert [(r.measure, r.value, r.hours) for r in runs] == [("wind_speed", 7.0, 8)]
+    assert runs[0].run_start == T0 + dt.timedelta(hours=3)
