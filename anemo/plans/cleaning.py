@@ -104,7 +104,9 @@ def clean_readings(
     keyed = timeline.require_keys(raw, spec.keys)
     if deduped is None:
         deduped = timeline.dedupe_readings(keyed, spec.keys, spec.dedupe_order)
-    bounds = timeline.time_bounds(deduped, spec.time, spec.step_seconds)
+    # Dedupe keeps every key, so the bounds come from a two-column scan of the
+    # keyed rows instead of the deduplicated frame.
+    bounds = timeline.time_bounds(keyed, spec.time, spec.step_seconds)
     slots = timeline.fill_gaps(deduped, bounds, spec.entity, spec.time)
     flagged = outliers.flag_iqr_outliers(slots, spec.entity, spec.iqr_measures, iqr_multiplier)
     flagged = outliers.flag_out_of_range(flagged, spec.direction)

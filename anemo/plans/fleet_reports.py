@@ -20,6 +20,7 @@ from anemo.operators.ranking import rank_within_groups, top_k_per_group
 from anemo.operators.runs import consecutive_runs
 from anemo.operators.summary import daily_stats
 from anemo.plans.cleaning import _run, fleet_anomaly_scores, summarise
+from anemo.plans.registry import join_registry, registry_columns
 from anemo.sources import tables
 
 # Dimension tables with at most this many rows are broadcast.
@@ -42,7 +43,7 @@ def _energy_per_turbine_day(full: DataFrame) -> DataFrame:
 def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per site with turbine and slot counts; unregistered turbines form a null site."""
     per_day = _energy_per_turbine_day(_run(spark, data_dir).full)
-    joined = per_day.join(_registry(spark, data_dir, "site_code"), "turbine_id", "left")
+    joined = join_registry(per_day, spark, data_dir, "site_code", how="left")
     return joined.groupBy("site_code", "event_date").agg(
         F.count(F.lit(1)).alias("turbines"),
         F.sum("expected_slots").cast("long").alias("expected_slots"),
@@ -54,11 +55,11 @@ def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy, turbines and sites per country through the registry and the site table."""
     per_day = _energy_per_turbine_day(_run(spark, data_dir).full)
-    reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
+    reg, reg_rows = registry_columns(spark, data_dir, "site_code", site_required=True)
     site_table = tables.sites(spark, data_dir)
     sites = site_table.select("site_code", "country_code")
     located = join_small(reg, sites, "site_code", "inner", known_rows=row_bound(site_table), max_rows=DIMENSION_ROW_LIMIT)
-    joined = per_day.join(located, "turbine_id", "inner")
+    joined = join_small(per_day, located, "turbine_id", "inner", known_rows=reg_rows)
     return joined.groupBy("country_code", "event_date").agg(
         F.count_distinct("site_code").alias("sites"),
         F.count(F.lit(1)).alias("turbines"),
@@ -70,8 +71,7 @@ def site_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy over the whole period by site and model, by site and in total (a rollup)."""
     full = _run(spark, data_dir).full
     per_turbine = full.groupBy("turbine_id").agg(F.sum("power_output_clean").alias("_energy"))
-    reg = _registry(spark, data_dir, "site_code", "model_code").where(F.col("site_code").isNotNull())
-    joined = per_turbine.join(reg, "turbine_id", "inner")
+    joined = join_registry(per_turbine, spark, data_dir, "site_code", "model_code", site_required=True)
     rolled = joined.rollup("site_code", "model_code").agg(
         F.coalesce(F.sum("_energy"), F.lit(0.0)).alias("energy_mwh"),
         F.count(F.lit(1)).alias("turbines"),
@@ -94,7 +94,7 @@ def capacity_factor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         known_rows=row_bound(model_table),
         max_rows=DIMENSION_ROW_LIMIT,
     )
-    joined = stats.join(reg, "turbine_id", "inner")
+    joined = join_small(stats, reg, "turbine_id", "inner", known_rows=row_bound(tables.turbines(spark, data_dir)))
     return joined.select(
         "turbine_id",
         "event_date",
@@ -112,7 +112,7 @@ def _valid_speed_power(full: DataFrame) -> DataFrame:
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical power curve per model in 0.5 m/s bins of valid speed."""
     full = _valid_speed_power(_run(spark, data_dir).full)
-    joined = full.join(_registry(spark, data_dir, "model_code"), "turbine_id", "inner")
+    joined = join_registry(full, spark, data_dir, "model_code")
     binned = joined.withColumn("speed_bin_ms", F.floor(F.col("wind_speed_clean_raw") / 0.5) * 0.5)
     p = "power_output_clean_raw"
     return binned.groupBy("model_code", "speed_bin_ms").agg(
@@ -133,7 +133,6 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid readings per site by 16 direction sectors and six speed classes."""
     full = _run(spark, data_dir).full
     valid = full.where(F.col("wind_speed_clean_raw").isNotNull() & F.col("wind_direction_clean_raw").isNotNull())
-    reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
     sector = F.floor(F.pmod(F.col("wind_direction_clean_raw") + F.lit(11.25), F.lit(360.0)) / 22.5).cast("int")
     v = F.col("wind_speed_clean_raw")
     speed_class = None
@@ -145,7 +144,7 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     cells = (
-        per_turbine.join(reg, "turbine_id", "inner")
+        join_registry(per_turbine, spark, data_dir, "site_code", site_required=True)
         .groupBy("site_code", "sector", "speed_class")
         .agg(F.sum("_n").cast("long").alias("readings"))
     )
@@ -204,8 +203,7 @@ def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_top_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three longest outages per site (salted two-phase top-k)."""
     runs = missing_hour_runs(spark, data_dir)
-    reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
-    located = runs.join(reg, "turbine_id", "inner")
+    located = join_registry(runs, spark, data_dir, "site_code", site_required=True)
     order = [F.col("missing_hours").desc(), F.col("run_start").asc(), F.col("turbine_id").asc()]
     top = top_k_per_group(located, ["site_code"], order, 3, ["turbine_id", "run_start"], rank_col="outage_rank")
     return top.select(
@@ -298,8 +296,7 @@ def fleet_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of turbine-days flagged anomalous per site, split into low and high."""
     scores = fleet_anomaly_scores(spark, data_dir)
-    reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
-    joined = scores.join(reg, "turbine_id", "inner")
+    joined = join_registry(scores, spark, data_dir, "site_code", site_required=True)
     out = joined.groupBy("site_code").agg(
         F.count(F.lit(1)).alias("turbine_days"),
         F.count_if(F.col("is_anomaly")).alias("anomalies"),
@@ -315,7 +312,7 @@ def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = daily_stats(run.full)
     reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
     # The located daily rows feed both the scores and the site baselines.
-    located = materialize(stats.join(reg, "turbine_id", "inner"))
+    located = materialize(join_registry(stats, spark, data_dir, "site_code", site_required=True))
     # Peer groups are (site, day): at most the registry's sites times the days
     # of the grid, counted on the small registry instead of the scored rows.
     sites = reg.select("site_code").distinct().count()

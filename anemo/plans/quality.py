@@ -17,7 +17,9 @@ from anemo.functions.time import MICROS_PER_HOUR, floor_to_step, micros, utc_dat
 from anemo.operators import timeline
 from anemo.operators.lineage import materialize
 from anemo.operators.summary import completeness_pct
+from anemo.operators.joins import join_small
 from anemo.plans.cleaning import _run, summarise
+from anemo.plans.registry import join_registry, registry_columns
 from anemo.sources import tables
 
 # Data-quality limits: minimum completeness in percent and maximum share of
@@ -47,8 +49,8 @@ def unregistered_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_timestamp"),
         F.count_distinct("source_file").alias("files"),
     )
-    registry = tables.turbines(spark, data_dir).select("turbine_id")
-    return per_turbine.join(registry, "turbine_id", "left_anti")
+    registry, rows = registry_columns(spark, data_dir)
+    return join_small(per_turbine, registry, "turbine_id", "left_anti", known_rows=rows)
 
 
 def busiest_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +76,7 @@ def service_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("turbine_id", utc_date("timestamp").alias("_day"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    reg = tables.turbines(spark, data_dir).select("turbine_id", "commissioned_on", "decommissioned_on")
-    joined = per_day.join(reg, "turbine_id", "inner")
+    joined = join_registry(per_day, spark, data_dir, "commissioned_on", "decommissioned_on")
     out = joined.groupBy("turbine_id", "commissioned_on", "decommissioned_on").agg(
         F.coalesce(F.sum(F.when(F.col("_day") < F.col("commissioned_on"), F.col("_n"))), F.lit(0))
         .cast("long")
@@ -340,8 +341,9 @@ def approx_site_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     valid = deduped.where(is_valid_non_negative("wind_speed")).select(
         "turbine_id", utc_date("timestamp").alias("event_date"), "wind_speed"
     )
-    reg = tables.turbines(spark, data_dir).select("turbine_id", "site_code").where(F.col("site_code").isNotNull())
-    joined = valid.join(reg, "turbine_id", "inner")
+    # Broadcasting the registry keeps a busy turbine's readings where they are;
+    # a registry too large to broadcast is joined by shuffle with skew splitting.
+    joined = join_registry(valid, spark, data_dir, "site_code", site_required=True)
     out = joined.groupBy("site_code", "event_date").agg(
         F.count(F.lit(1)).alias("values"),
         F.percentile_approx("wind_speed", [0.1, 0.5, 0.9], 10_000).alias("_q"),
