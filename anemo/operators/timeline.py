@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.ordering import nulls_last
 from anemo.functions.time import MICROS_PER_SECOND, micros
-from anemo.operators.spec import TURBINE, FleetSpec
+from anemo.operators.spec import TURBINE
 
 
 def require_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
