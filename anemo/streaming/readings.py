@@ -6,6 +6,7 @@ merge the per-batch partials into the final answer of each stream.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,22 @@ def alert_scores(spark: SparkSession, ledger: ReadingsLedger, batch_id: int, kep
     return score_days(_merged_daily(touched))
 
 
+def progress_partials(batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """The latest arrival time seen in the batch (drives the lateness watermark)."""
+    return batch.agg(F.max("received_at").alias("max_received_at"))
+
+
+def watermark(spark: SparkSession, ledger: ReadingsLedger):
+    """Latest arrival processed minus the lateness bound: no kept reading can be older."""
+    parts = ledger.partials(spark, "progress")
+    if parts is None:
+        return None
+    latest = parts.agg(F.max("max_received_at")).first()[0]
+    if latest is None:
+        return None
+    return latest - dt.timedelta(hours=ledger.lateness_hours)
+
+
 def readings_ledger(root: str) -> ReadingsLedger:
     """The readings stream with every partial output used by the streaming jobs."""
     ledger = ReadingsLedger(root)
@@ -74,6 +91,7 @@ def readings_ledger(root: str) -> ReadingsLedger:
         "daily": daily_partials,
         "sessions": session_partials,
         "audit": audit_partials(ledger),
+        "progress": progress_partials,
     }
     ledger.followers = {"alerts": alert_scores}
     return ledger
@@ -94,15 +112,25 @@ def ingested_result(spark: SparkSession, ledger: ReadingsLedger) -> DataFrame:
     return ledger.raw_table(spark)
 
 
-def hourly_fleet_output_result(spark: SparkSession, ledger: ReadingsLedger) -> DataFrame:
-    """Per clock hour: kept readings, distinct turbines, total and mean valid power."""
+def hourly_fleet_output_result(spark: SparkSession, ledger: ReadingsLedger, final_only: bool = False) -> DataFrame:
+    """Per clock hour: kept readings, distinct turbines, total and mean valid power.
+
+    With ``final_only`` only windows that ended before the lateness watermark
+    are returned: no reading still to come can change them. Once the input is
+    exhausted every window is final.
+    """
     parts = ledger.partials(spark, "hourly")
-    return parts.groupBy("window_start").agg(
+    out = parts.groupBy("window_start").agg(
         F.sum("readings").cast("long").alias("readings"),
         F.count_distinct("turbine_id").alias("turbines"),
         F.when(F.sum("valid") > 0, F.sum("power")).alias("total_power_mw"),
         (F.sum("power") / F.sum("valid")).alias("mean_power_mw"),
     )
+    if final_only:
+        mark = watermark(spark, ledger)
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        out = out.where(end <= F.lit(mark)) if mark is not None else out.where(F.lit(False))
+    return out
 
 
 def daily_turbine_stats_result(spark: SparkSession, ledger: ReadingsLedger) -> DataFrame:
