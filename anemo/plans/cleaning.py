@@ -17,8 +17,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from anemo.functions.time import utc_date
+from anemo.functions.time import floor_to_step, micros, utc_date
 from anemo.operators import impute, outliers, timeline
 from anemo.operators.lineage import materialize
 from anemo.operators.anomaly import anomaly_report as _anomaly_report
@@ -94,19 +95,30 @@ def clean_readings(
     spec: FleetSpec = TURBINE,
     iqr_multiplier: float = IQR_MULTIPLIER,
     deduped: DataFrame | None = None,
+    bounds: timeline.GridBounds | None = None,
+    snap_to_step: bool = False,
 ) -> CleaningRun:
     """Run the whole cleaning chain on raw readings.
 
     ``deduped`` may be passed when the caller resolved duplicates by other rules
     (for example landed CSV lines ordered by landing time); it must hold one row
-    per key.
+    per key. ``bounds`` pins the expected timeline instead of taking it from the
+    data, so one stray timestamp cannot stretch every turbine's grid.
+    ``snap_to_step`` truncates times to the step before dedupe, so readings off
+    the hour count for their hour instead of being lost.
     """
+    if snap_to_step:
+        raw = raw.withColumn(spec.time, floor_to_step(spec.time, spec.step_seconds))
     keyed = timeline.require_keys(raw, spec.keys)
+    if bounds is not None:
+        lo, hi = F.lit(bounds.start_micros), F.lit(bounds.start_micros) + F.lit((bounds.slots - 1) * bounds.step_micros)
+        keyed = keyed.where((micros(spec.time) >= lo) & (micros(spec.time) <= hi))
     if deduped is None:
         deduped = timeline.dedupe_readings(keyed, spec.keys, spec.dedupe_order)
     # Dedupe keeps every key, so the bounds come from a two-column scan of the
     # keyed rows instead of the deduplicated frame.
-    bounds = timeline.time_bounds(keyed, spec.time, spec.step_seconds)
+    if bounds is None:
+        bounds = timeline.time_bounds(keyed, spec.time, spec.step_seconds)
     slots = timeline.fill_gaps(deduped, bounds, spec.entity, spec.time)
     flagged = outliers.flag_iqr_outliers(slots, spec.entity, spec.iqr_measures, iqr_multiplier)
     flagged = outliers.flag_out_of_range(flagged, spec.direction)

@@ -265,3 +265,22 @@ def test_stuck_sensor_run_is_reported(spark, scratch_dir):
     runs = quality.stuck_sensor_runs(spark, folder).collect()
     assert [(r.measure, r.value, r.hours) for r in runs] == [("wind_speed", 7.0, 8)]
     assert runs[0].run_start == T0 + dt.timedelta(hours=3)
+
+
+def test_pinned_bounds_and_snapping(spark):
+    from anemo.operators.timeline import GridBounds
+
+    stray = spark.createDataFrame(
+        [
+            (dt.datetime(1970, 1, 1), 1, 1.0, 1, 1.0, "f", ARRIVED),
+            (T0, 1, 2.0, 2, 2.0, "f", ARRIVED),
+            (T0 + dt.timedelta(minutes=70), 1, 3.0, 3, 3.0, "f", ARRIVED),
+            (T0 + dt.timedelta(hours=2), 1, 4.0, 4, 4.0, "f", ARRIVED),
+        ],
+        READINGS_SCHEMA,
+    )
+    pinned = GridBounds(T0.replace(tzinfo=dt.timezone.utc), (T0 + dt.timedelta(hours=2)).replace(tzinfo=dt.timezone.utc))
+    run = clean_readings(stray, bounds=pinned)
+    assert run.slots.count() == 3 and run.slots.where("is_missing_record").count() == 1
+    snapped = clean_readings(stray, bounds=pinned, snap_to_step=True)
+    assert snapped.slots.where("is_missing_record").count() == 0
