@@ -374,34 +374,38 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _run(spark, data_dir)
     step = ((micros("timestamp") - F.lit(run.bounds.start_micros or 0)) / F.lit(run.bounds.step_micros)).cast("long")
-    parts = []
-    for measure in ("wind_speed", "wind_direction", "power_output"):
-        value = F.col(measure).cast("double")
-        present = value.isNotNull() & ~F.isnan(value)
-        if measure == "power_output":
-            present = present & (value != 0)
-        slots = run.slots.select(
-            "turbine_id", "timestamp", step.alias("_step"), F.when(present, value).alias("_v")
-        )
-        # Consecutive equal values: a new run starts when the value or the step continuity changes.
-        w = Window.partitionBy("turbine_id").orderBy("_step")
-        prev_v = F.lag("_v").over(w)
-        prev_step = F.lag("_step").over(w)
-        starts = F.when(prev_v.isNull() | (prev_v != F.col("_v")) | (prev_step != F.col("_step") - 1), 1).otherwise(0)
-        marked = slots.where(F.col("_v").isNotNull()).withColumn("_start", starts)
-        numbered = marked.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        runs = numbered.groupBy("turbine_id", "_run").agg(
-            F.min("timestamp").alias("run_start"),
-            F.max("timestamp").alias("run_end"),
-            F.count(F.lit(1)).alias("hours"),
-            F.first("_v").alias("value"),
-        )
-        parts.append(
-            runs.where(F.col("hours") >= STUCK_MIN_HOURS).select(
-                "turbine_id", F.lit(measure).alias("measure"), "value", "run_start", "run_end", "hours"
-            )
+    # One pass over the slots: unpivot the three measures, then one window per
+    # (turbine, measure) on the existing turbine partitioning.
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                for m in ("wind_speed", "wind_direction", "power_output")
+            ]
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ).alias("_cell")
+    long = run.slots.select("turbine_id", "timestamp", step.alias("_step"), cells).select(
+        "turbine_id", "timestamp", "_step", "_cell.measure", "_cell.value"
+    )
+    usable = F.col("value").isNotNull() & ~F.isnan("value") & ((F.col("measure") != "power_output") | (F.col("value") != 0))
+    present = long.where(usable)
+    w = Window.partitionBy("turbine_id", "measure").orderBy("_step")
+    prev_value = F.lag("value").over(w)
+    prev_step = F.lag("_step").over(w)
+    # A run starts where the value changes or an hour without a usable value intervenes.
+    starts = F.when(prev_value.isNull() | (prev_value != F.col("value")) | (prev_step != F.col("_step") - 1), 1).otherwise(0)
+    numbered = present.withColumn("_start", starts).withColumn(
+        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    runs = numbered.groupBy("turbine_id", "measure", "_run").agg(
+        F.min("value").alias("value"),
+        F.min("timestamp").alias("run_start"),
+        F.max("timestamp").alias("run_end"),
+        F.count(F.lit(1)).alias("hours"),
+    )
+    return runs.where(F.col("hours") >= STUCK_MIN_HOURS).select(
+        "turbine_id", "measure", "value", "run_start", "run_end", "hours"
+    )
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
