@@ -60,13 +60,19 @@ def start_csv_ingest(
     uri_root: str | None = None,
     max_files_per_trigger: int = 50,
     available_now: bool = True,
+    max_file_age: str = "30d",
 ):
-    """Start the stream: landed CSV files to typed readings in a Parquet folder."""
+    """Start the stream: landed CSV files to typed readings in a Parquet folder.
+
+    ``max_file_age`` is how much older than the newest file seen a landing file
+    may be and still be picked up (Spark's default is seven days).
+    """
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", max_file_age)
         .load(landing_dir)
     )
     lines = landed_lines(files, landing_dir, uri_root)

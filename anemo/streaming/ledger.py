@@ -123,11 +123,17 @@ class ReadingsLedger:
         checkpoint_path: str,
         max_files_per_trigger: int = 1,
         available_now: bool = True,
+        max_file_age: str = "30d",
     ):
-        """Start the stream over Parquet files landing in ``source_path``."""
+        """Start the stream over Parquet files landing in ``source_path``.
+
+        Files are consumed oldest first; ``max_file_age`` is how much older than
+        the newest file seen a landing file may be and still be picked up.
+        """
         stream = (
             spark.readStream.schema(READINGS_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", max_file_age)
             .parquet(source_path)
         )
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_path)
