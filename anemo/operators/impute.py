@@ -28,11 +28,19 @@ def impute_median_cascade(
     """
     w_day = Window.partitionBy(entity, day)
     w_all = Window.partitionBy(entity)
+
+    def median(c: str):
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}{source_suffix}`)")
+
+    # All entity-wide medians first, then all entity-day medians, so the frame is
+    # re-sorted once (for the day windows) rather than once per column.
     out = df
+    for c in cols:
+        out = out.withColumn(f"_{c}_all_med", median(c).over(w_all))
+    for c in cols:
+        out = out.withColumn(f"_{c}_day_med", median(c).over(w_day))
     for c in cols:
         src = f"{c}{source_suffix}"
-        med = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{src}`)")
-        out = out.withColumn(f"_{c}_day_med", med.over(w_day)).withColumn(f"_{c}_all_med", med.over(w_all))
         clean = F.coalesce(F.col(src), F.col(f"_{c}_day_med"), F.col(f"_{c}_all_med"))
         out = out.withColumn(f"{c}_clean", clean)
         out = out.withColumn(f"{c}_imputed", F.col(src).isNull() & F.col(f"{c}_clean").isNotNull())

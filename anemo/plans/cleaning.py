@@ -124,8 +124,10 @@ def clean_readings(
     flagged = outliers.flag_out_of_range(flagged, spec.direction)
     flagged = outliers.mask_outliers(flagged, spec.measures)
     flagged = flagged.withColumn(spec.day, utc_date(spec.time))
-    full = impute.impute_median_cascade(flagged, spec.entity, spec.day, spec.iqr_measures)
-    full = impute.impute_neighbour_fill(full, spec.entity, spec.time, spec.direction)
+    # The slots arrive sorted by (entity, time): the time-ordered direction fill
+    # runs first on that order, and only the entity-day medians need a re-sort.
+    full = impute.impute_neighbour_fill(flagged, spec.entity, spec.time, spec.direction)
+    full = impute.impute_median_cascade(full, spec.entity, spec.day, spec.iqr_measures)
     return CleaningRun(keyed, deduped, bounds, slots, full, spec)
 
 
