@@ -50,10 +50,11 @@ def dedupe_readings(
     keys = keys or TURBINE.keys
     order_by = order_by if order_by is not None else TURBINE.dedupe_order
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    payload = [c for c in df.columns if c not in keys]
-    sort_key = nulls_last(*order_by, *rest)
-    best = F.min(F.struct(*sort_key, F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best._row.*").select(*df.columns)
+    # The sort key holds every non-key column (with its null flag), so the
+    # winning struct is also the winning row.
+    best = F.min(F.struct(*nulls_last(*order_by, *rest))).alias("_best")
+    values = [F.col(f"_best._{c}_key").alias(c) for c in [*order_by, *rest]]
+    return df.groupBy(*keys).agg(best).select(*keys, *values).select(*df.columns)
 
 
 @dataclass(frozen=True)
