@@ -7,8 +7,10 @@ folder and return one result each. Physical shape of the chain:
 2. shuffle on (entity, time) with map-side ``min(struct)``: dedupe;
 3. one scalar job for the grid bounds;
 4. keep on-grid readings, add generated grid rows, shuffle once by entity;
-5. fences, medians and direction fill as windows over that partitioning;
-6. daily summary grouped by (entity, day) on the same partitioning;
+5. fences, direction fill and medians as windows over that partitioning, with
+   one re-sort (for the entity-day medians);
+6. daily summary grouped by (entity, day) on the same partitioning, stored once
+   in the shared folder because it feeds two branches;
 7. a per-day baseline aggregate, broadcast back (its size is the day count).
 """
 
@@ -148,7 +150,8 @@ def scored_daily_stats(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -
     return score_against_peers(stats, [run.spec.day], k=threshold, baseline_rows=run.bounds.days, with_deviation=True)
 
 
-def _run(spark: SparkSession, data_dir: str) -> CleaningRun:
+def clean_tables(spark: SparkSession, data_dir: str) -> CleaningRun:
+    """The cleaning chain over the ``turbine_readings`` table of ``data_dir``."""
     raw = tables.readings(spark, data_dir)
     return clean_readings(raw)
 
@@ -175,7 +178,7 @@ def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated readings aligned to the hourly grid, with missing slots flagged."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     return run.slots.select(
         "turbine_id",
         "timestamp",
@@ -190,7 +193,7 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_grid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated readings that the hourly grid loses, with their offset in seconds."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     return timeline.off_grid_readings(run.deduped, run.bounds)
 
 
@@ -202,7 +205,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier flags and masked values on the hourly slots."""
-    return _run(spark, data_dir).full.select(
+    return clean_tables(spark, data_dir).full.select(
         "turbine_id",
         "timestamp",
         "wind_speed_outlier",
@@ -216,7 +219,7 @@ def flag_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_speed_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-cascade fills of speed and power with the level that filled each value."""
-    return _run(spark, data_dir).full.select(
+    return clean_tables(spark, data_dir).full.select(
         "turbine_id",
         "timestamp",
         "wind_speed_clean",
@@ -230,19 +233,19 @@ def impute_speed_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-else-next fill of wind direction."""
-    return _run(spark, data_dir).full.select(
+    return clean_tables(spark, data_dir).full.select(
         "turbine_id", "timestamp", "wind_direction_clean", "wind_direction_imputed", "fill_source"
     )
 
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned hourly table: raw, masked and imputed values with quality flags."""
-    return _run(spark, data_dir).cleaned
+    return clean_tables(spark, data_dir).cleaned
 
 
 def daily_power_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily min, max, mean and sample stddev of cleaned power per turbine."""
-    return daily_stats(_run(spark, data_dir).full).select(
+    return daily_stats(clean_tables(spark, data_dir).full).select(
         "turbine_id",
         "event_date",
         "min_power_output_mw",
@@ -254,17 +257,17 @@ def daily_power_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected, observed, imputed and outlier counts per turbine-day with completeness."""
-    return _daily_completeness(_run(spark, data_dir).full)
+    return _daily_completeness(clean_tables(spark, data_dir).full)
 
 
 def daily_turbine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary per turbine scored against the whole fleet's daily means."""
-    return summarise(_run(spark, data_dir))
+    return summarise(clean_tables(spark, data_dir))
 
 
 def fleet_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the fleet's mean and sample stddev of turbine daily mean power."""
-    stats = daily_stats(_run(spark, data_dir).full)
+    stats = daily_stats(clean_tables(spark, data_dir).full)
     return peer_baseline(stats, ["event_date"]).select(
         "event_date", "turbines", "reporting_turbines", "fleet_mean_power_mw", "fleet_stddev_power_mw"
     )
@@ -272,7 +275,7 @@ def fleet_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine-day scored against its fleet's daily baseline, with the deviation side."""
-    scored = scored_daily_stats(_run(spark, data_dir))
+    scored = scored_daily_stats(clean_tables(spark, data_dir))
     return scored.select(
         "event_date",
         "turbine_id",
@@ -294,7 +297,7 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_turbine_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max cleaned power per turbine and calendar month."""
-    return monthly_entity_stats(_run(spark, data_dir).full).select(
+    return monthly_entity_stats(clean_tables(spark, data_dir).full).select(
         "turbine_id", "month", "slots", "mean_power_mw", "min_power_mw", "max_power_mw"
     )
 

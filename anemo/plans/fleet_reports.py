@@ -19,7 +19,7 @@ from anemo.operators.lineage import materialize
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
 from anemo.operators.runs import consecutive_runs
 from anemo.operators.summary import daily_stats
-from anemo.plans.cleaning import _run, fleet_anomaly_scores, summarise
+from anemo.plans.cleaning import clean_tables, fleet_anomaly_scores, summarise
 from anemo.plans.registry import join_registry, registry_columns
 from anemo.sources import tables
 
@@ -42,7 +42,7 @@ def _energy_per_turbine_day(full: DataFrame) -> DataFrame:
 
 def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per site with turbine and slot counts; unregistered turbines form a null site."""
-    per_day = _energy_per_turbine_day(_run(spark, data_dir).full)
+    per_day = _energy_per_turbine_day(clean_tables(spark, data_dir).full)
     joined = join_registry(per_day, spark, data_dir, "site_code", how="left")
     return joined.groupBy("site_code", "event_date").agg(
         F.count(F.lit(1)).alias("turbines"),
@@ -54,7 +54,7 @@ def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy, turbines and sites per country through the registry and the site table."""
-    per_day = _energy_per_turbine_day(_run(spark, data_dir).full)
+    per_day = _energy_per_turbine_day(clean_tables(spark, data_dir).full)
     reg, reg_rows = registry_columns(spark, data_dir, "site_code", site_required=True)
     site_table = tables.sites(spark, data_dir)
     sites = site_table.select("site_code", "country_code")
@@ -69,7 +69,7 @@ def country_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy over the whole period by site and model, by site and in total (a rollup)."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     per_turbine = full.groupBy("turbine_id").agg(F.sum("power_output_clean").alias("_energy"))
     joined = join_registry(per_turbine, spark, data_dir, "site_code", "model_code", site_required=True)
     rolled = joined.rollup("site_code", "model_code").agg(
@@ -83,7 +83,7 @@ def site_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_factor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean cleaned power over the rated power of the turbine's model."""
-    stats = daily_stats(_run(spark, data_dir).full)
+    stats = daily_stats(clean_tables(spark, data_dir).full)
     model_table = tables.turbine_models(spark, data_dir)
     models = model_table.select("model_code", "rated_power_mw")
     reg = join_small(
@@ -111,7 +111,7 @@ def _valid_speed_power(full: DataFrame) -> DataFrame:
 
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical power curve per model in 0.5 m/s bins of valid speed."""
-    full = _valid_speed_power(_run(spark, data_dir).full)
+    full = _valid_speed_power(clean_tables(spark, data_dir).full)
     joined = join_registry(full, spark, data_dir, "model_code")
     binned = joined.withColumn("speed_bin_ms", F.floor(F.col("wind_speed_clean_raw") / 0.5) * 0.5)
     p = "power_output_clean_raw"
@@ -131,7 +131,7 @@ WIND_ROSE_SPEED_CLASSES = [("0-3", 0.0), ("3-6", 3.0), ("6-9", 6.0), ("9-12", 9.
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid readings per site by 16 direction sectors and six speed classes."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     valid = full.where(F.col("wind_speed_clean_raw").isNotNull() & F.col("wind_direction_clean_raw").isNotNull())
     sector = F.floor(F.pmod(F.col("wind_direction_clean_raw") + F.lit(11.25), F.lit(360.0)) / 22.5).cast("int")
     v = F.col("wind_speed_clean_raw")
@@ -155,7 +155,7 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_fleet_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet totals per grid hour: slots, observed turbines, total and mean power, imputed share."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     return full.groupBy("timestamp").agg(
         F.count(F.lit(1)).alias("slots"),
         F.count_if(~F.col("is_missing_record")).alias("observed_turbines"),
@@ -167,7 +167,7 @@ def hourly_fleet_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cleaned power and speed per turbine and UTC hour of day."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     return full.groupBy("turbine_id", utc_hour_of_day("timestamp").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("slots"),
         F.avg("power_output_clean").alias("mean_power_mw"),
@@ -177,14 +177,14 @@ def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_of_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per turbine with its mean cleaned power in each UTC hour h00..h23."""
-    full = _run(spark, data_dir).full.withColumn("_hour", utc_hour_of_day("timestamp"))
+    full = clean_tables(spark, data_dir).full.withColumn("_hour", utc_hour_of_day("timestamp"))
     pivoted = full.groupBy("turbine_id").pivot("_hour", list(range(24))).agg(F.avg("power_output_clean"))
     return pivoted.select("turbine_id", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)])
 
 
 def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive missing hourly slots per turbine."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     step = (micros("timestamp") - F.lit(run.bounds.start_micros or 0)) / F.lit(run.bounds.step_micros)
     return consecutive_runs(
         run.slots,
@@ -213,7 +213,7 @@ def site_top_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive anomalous days per turbine with their low and high days."""
-    summary = summarise(_run(spark, data_dir))
+    summary = summarise(clean_tables(spark, data_dir))
     day_no = F.datediff(F.col("event_date"), F.lit("1970-01-01").cast("date"))
     return consecutive_runs(
         summary,
@@ -237,7 +237,7 @@ def _day_number(col: str = "event_date"):
 
 def rolling_7day_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-calendar-day mean of each turbine's daily mean power."""
-    stats = daily_stats(_run(spark, data_dir).full).withColumn("_day", _day_number())
+    stats = daily_stats(clean_tables(spark, data_dir).full).withColumn("_day", _day_number())
     w = Window.partitionBy("turbine_id").orderBy("_day").rangeBetween(-6, 0)
     return stats.select(
         "turbine_id",
@@ -250,7 +250,7 @@ def rolling_7day_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each turbine's daily mean power against the previous calendar day."""
-    stats = daily_stats(_run(spark, data_dir).full).withColumn("_day", _day_number())
+    stats = daily_stats(clean_tables(spark, data_dir).full).withColumn("_day", _day_number())
     w = Window.partitionBy("turbine_id").orderBy("_day").rangeBetween(-1, -1)
     prev = F.first("avg_power_output_mw").over(w)
     out = stats.withColumn("previous_avg_power_mw", prev)
@@ -268,7 +268,7 @@ def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each turbine within its day by daily mean power, with percent rank."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     # The daily means feed the bucket cut points, the bucket counts and the ranks.
     stats = materialize(daily_stats(run.full))
     ranked = rank_within_groups(
@@ -308,7 +308,7 @@ def anomaly_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly scoring with peers limited to the same site and day."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     stats = daily_stats(run.full)
     reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
     # The located daily rows feed both the scores and the site baselines.
@@ -339,7 +339,7 @@ def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine: imputed slot counts per measure and turbine-level power fills."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     out = full.groupBy("turbine_id").agg(
         F.count(F.lit(1)).alias("slots"),
         F.count_if(F.col("wind_speed_imputed")).alias("speed_imputed"),

@@ -18,7 +18,7 @@ from anemo.operators import timeline
 from anemo.operators.lineage import materialize
 from anemo.operators.summary import completeness_pct
 from anemo.operators.joins import join_small
-from anemo.plans.cleaning import _run, summarise
+from anemo.plans.cleaning import clean_tables, summarise
 from anemo.plans.registry import join_registry, registry_columns
 from anemo.sources import tables
 
@@ -32,7 +32,7 @@ LATENESS_HOURS = 72
 
 def _materialized_run(spark: SparkSession, data_dir: str):
     """A cleaning run whose slot table is stored once, for reports that count it several ways."""
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     return dataclasses.replace(run, full=materialize(run.full))
 
 
@@ -186,7 +186,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days below the completeness limit or above the null-share limit."""
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     observed = ~F.col("is_missing_record")
 
     def null_share(m: str) -> Column:
@@ -372,7 +372,7 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     present and equal; runs of at least ``STUCK_MIN_HOURS`` are reported. Zero
     power is left out, since a stopped turbine legitimately reports 0.
     """
-    run = _run(spark, data_dir)
+    run = clean_tables(spark, data_dir)
     step = ((micros("timestamp") - F.lit(run.bounds.start_micros or 0)) / F.lit(run.bounds.step_micros)).cast("long")
     # One pass over the slots: unpivot the three measures, then one window per
     # (turbine, measure) on the existing turbine partitioning.
@@ -415,7 +415,7 @@ def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     ``availability`` is producing over observed hours (null when none was
     observed) and ``time_availability`` producing over the day's grid hours.
     """
-    full = _run(spark, data_dir).full
+    full = clean_tables(spark, data_dir).full
     observed = ~F.col("is_missing_record")
     producing = observed & F.col("power_output_clean_raw").isNotNull() & (F.col("power_output_clean_raw") > 0)
     out = full.groupBy("turbine_id", "event_date").agg(
