@@ -27,10 +27,6 @@ from anemo.sources import tables
 DIMENSION_ROW_LIMIT = 100_000
 
 
-def _registry(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return tables.turbines(spark, data_dir).select("turbine_id", *cols)
-
-
 def _energy_per_turbine_day(full: DataFrame) -> DataFrame:
     """Per (turbine, day): slots, observed slots and energy (one hour per slot)."""
     return full.groupBy("turbine_id", "event_date").agg(
@@ -86,15 +82,9 @@ def capacity_factor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = daily_stats(clean_tables(spark, data_dir).full)
     model_table = tables.turbine_models(spark, data_dir)
     models = model_table.select("model_code", "rated_power_mw")
-    reg = join_small(
-        _registry(spark, data_dir, "model_code"),
-        models,
-        "model_code",
-        "inner",
-        known_rows=row_bound(model_table),
-        max_rows=DIMENSION_ROW_LIMIT,
-    )
-    joined = join_small(stats, reg, "turbine_id", "inner", known_rows=row_bound(tables.turbines(spark, data_dir)))
+    reg, reg_rows = registry_columns(spark, data_dir, "model_code")
+    rated = join_small(reg, models, "model_code", "inner", known_rows=row_bound(model_table), max_rows=DIMENSION_ROW_LIMIT)
+    joined = join_small(stats, rated, "turbine_id", "inner", known_rows=reg_rows)
     return joined.select(
         "turbine_id",
         "event_date",
@@ -310,11 +300,11 @@ def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly scoring with peers limited to the same site and day."""
     run = clean_tables(spark, data_dir)
     stats = daily_stats(run.full)
-    reg = _registry(spark, data_dir, "site_code").where(F.col("site_code").isNotNull())
+    reg, _ = registry_columns(spark, data_dir, "site_code", site_required=True)
     # The located daily rows feed both the scores and the site baselines.
     located = materialize(join_registry(stats, spark, data_dir, "site_code", site_required=True))
     # Peer groups are (site, day): at most the registry's sites times the days
-    # of the grid, counted on the small registry instead of the scored rows.
+    # of the grid, counted on the registry instead of the scored rows.
     sites = reg.select("site_code").distinct().count()
     scored = score_against_peers(
         located,
