@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MODULES = ["cleaning", "fleet_reports", "quality", "corrections", "landing", "publishing", "models"]
 
@@ -32,7 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write the result to (Parquet, replaced)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"anemo-{args.job}").getOrCreate()
-    find_job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    result = find_job(args.job)(spark, args.data_dir)
+    if not isinstance(result, DataFrame):
+        raise SystemExit(f"{args.job} does not return a table")
+    result.write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":
