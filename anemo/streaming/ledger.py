@@ -52,8 +52,7 @@ def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not os.path.exists(path) and "://" not in path:
-        return None
+    """The Parquet data at ``path`` (a local path or any URI), or None when nothing is there yet."""
     try:
         return spark.read.parquet(path)
     except Exception as err:
