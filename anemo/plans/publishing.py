@@ -35,10 +35,30 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _write_by_day(df: DataFrame, table: str, day: str = "event_date") -> None:
+def _database_location(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
+def _write_by_day(df: DataFrame, table: str, path: str, day: str = "event_date") -> None:
+    """Replace ``table`` whole with ``df``, stored at ``path`` and partitioned by ``day``.
+
+    The table is registered over an explicit path inside the database's
+    location, so a rerun from a new session (whose catalog may not remember the
+    table while its files remain) replaces the data instead of failing. Static
+    overwrite is forced, so days absent from ``df`` disappear whatever the
+    session's partition-overwrite mode is.
+    """
     # Rebalance on the day so each task writes few days and no task gets a whole
     # large day; adaptive execution splits big partitions.
-    df.hint("rebalance", day).write.mode("overwrite").format("parquet").partitionBy(day).saveAsTable(table)
+    (
+        df.hint("rebalance", day)
+        .write.mode("overwrite")
+        .format("parquet")
+        .option("partitionOverwriteMode", "static")
+        .option("path", path)
+        .partitionBy(day)
+        .saveAsTable(table)
+    )
 
 
 def publish(
@@ -54,13 +74,14 @@ def publish(
     count), which sizes the broadcast of the per-day fleet baseline.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    location = _database_location(spark, database)
     cleaned_name = f"{_quote(database)}.{_quote(CLEANED_TABLE)}"
     summary_name = f"{_quote(database)}.{_quote(SUMMARY_TABLE)}"
-    _write_by_day(cleaned, cleaned_name)
+    _write_by_day(cleaned, cleaned_name, f"{location}/{CLEANED_TABLE}")
     written = spark.table(cleaned_name)
     summary = daily_summary(written)
     scored = score_against_peers(summary, ["event_date"], k=threshold, baseline_rows=days)
-    _write_by_day(scored.select(*SUMMARY_COLUMNS), summary_name)
+    _write_by_day(scored.select(*SUMMARY_COLUMNS), summary_name, f"{location}/{SUMMARY_TABLE}")
     return cleaned_name, summary_name
 
 

@@ -50,3 +50,12 @@ def test_reapplying_a_batch_changes_nothing(spark, sf_tiny, scratch_dir):
     publishing.upsert_batch(spark, path, batch)
     twice = sorted(spark_rows(spark.read.parquet(path))[1])
     assert once == twice and len(once) > 0
+
+
+def test_publish_after_the_catalog_forgot_the_tables(spark, sf_tiny):
+    """A new session with an in-memory catalog sees the old files but not the tables."""
+    first = sorted(spark_rows(publishing.publish_tables(spark, sf_tiny))[1])
+    spark.sql("DROP TABLE IF EXISTS wind_turbine.cleaned_turbine_readings")
+    spark.sql("DROP TABLE IF EXISTS wind_turbine.daily_turbine_summary")
+    again = sorted(spark_rows(publishing.publish_tables(spark, sf_tiny))[1])
+    assert first == again
