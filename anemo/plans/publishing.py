@@ -124,10 +124,11 @@ def upsert_batch(
 ) -> int:
     """Add the batch's first row per new key to a day-partitioned Parquet table; return days touched."""
     keys = keys or ["turbine_id", "timestamp"]
-    best = timeline.dedupe_readings(timeline.require_keys(batch, keys), keys, order_by).withColumn(
-        day, utc_date("timestamp")
-    )
-    touched = [r[0] for r in best.select(day).distinct().collect()]
+    keyed = timeline.require_keys(batch, keys)
+    best = timeline.dedupe_readings(keyed, keys, order_by).withColumn(day, utc_date("timestamp"))
+    # The days a batch touches, listed from its keyed rows (a small distinct,
+    # without running the dedupe twice).
+    touched = [r[0] for r in keyed.select(utc_date("timestamp").alias(day)).distinct().collect()]
     if not touched:
         return 0
     try:
