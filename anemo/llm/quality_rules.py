@@ -110,7 +110,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_bullet_lines": F.size(F.filter(lines, lambda x: F.substring(F.ltrim(x), 1, 1).isin("•", "-", "*", "·"))),
     }
     counted = split.withColumns({name: value.cast("long") for name, value in counts.items()})
-    return repeated_words(counted, "_words", "n_repeat_words").drop("_words", "_lines")
+    whole = repeated_words(counted, "_words", "n_repeat_words").drop("_words", "_lines")
+    measures = [*counts, "n_repeat_words"]
+    # A filter on the counts would be pushed below the steps above and compute them again for
+    # every word; it is not pushed below a generator.
+    return whole.select(*[c for c in whole.columns if c not in measures], F.inline(F.array(F.struct(*measures))))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", min_words: int = 50) -> DataFrame:
