@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.words import plain_words, run_hashes, word_hashes
+from anemo.llm.words import PLAIN, run_hashes, text_codes
 
 #: Words that an item's blocks have; items keep one whole block within the allowed edits.
 BLOCK = 3
@@ -49,7 +49,7 @@ class Items:
     """Benchmark items with their blocks and the samples of their walks."""
 
     def __init__(self, rows: list[tuple[int, str | None]], edits: float = EDITS, recall: float = 0.99, seed: int = 7) -> None:
-        found = [(key, word_hashes(plain_words(text))) for key, text in rows]
+        found = list(zip([key for key, _ in rows], text_codes([text for _, text in rows], PLAIN)))
         found = [(key, words) for key, words in found if len(words) >= LEAST_WORDS]
         self.keys = np.array([key for key, _ in found], np.int64)
         self.words = [words for _, words in found]
@@ -188,9 +188,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, reca
 
 def _search(texts: pd.Series, known: Items) -> Iterator[list[tuple[int, int, int, int]]]:
     held, size = [], 0
-    for text in texts:
-        held.append(word_hashes(plain_words(text)))
-        size += len(held[-1])
+    for words in text_codes(texts, PLAIN):
+        held.append(words)
+        size += len(words)
         if size >= WORDS_PER_SEARCH:
             yield from known.find(held)
             held, size = [], 0

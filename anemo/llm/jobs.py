@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from anemo.llm.decontaminate import find_leaks
+from anemo.llm.language_model import score_texts
 from anemo.llm.licence_scan import scan_licences
 from anemo.llm.main_text import extract_main_text
 from anemo.llm.mixing import mix_sizes
@@ -64,3 +65,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return near_duplicates(read_text_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model of the corpus finds every document."""
+    return score_texts(read_text_table(spark, data_dir, "documents"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anemo.llm.words import run_hashes, word_hashes
+from anemo.llm.words import run_hashes, text_codes
 from anemo.operators.lineage import materialize
 
 #: Words that decide whether a suffix is kept.
@@ -36,16 +36,12 @@ def minimisers(words: np.ndarray, length: int) -> np.ndarray:
     return np.arange(count) + marks.argmin(axis=1)
 
 
-def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").encode("utf-8", "replace").lower().split())
-
-
 def kept_suffixes(docs: DataFrame, length: int) -> DataFrame:
     """The kept suffixes as doc_id, place and ``code`` (a hash of the suffix's first words)."""
 
     @F.pandas_udf("array<struct<code: long, place: int>>")
     def suffixes(texts: pd.Series) -> pd.Series:
-        return pd.Series([_suffixes(_words(text), length) for text in texts], dtype=object)
+        return pd.Series([_suffixes(words, length) for words in text_codes(texts)], dtype=object)
 
     return docs.select("doc_id", F.explode(suffixes("text")).alias("s")).select("doc_id", "s.code", "s.place")
 
@@ -61,7 +57,7 @@ def passages_around(docs: DataFrame, suffixes: DataFrame, length: int) -> DataFr
 
     @F.pandas_udf("array<struct<code: long, first_word: int>>")
     def passages(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([_passages(_words(text), own, length) for text, own in zip(texts, places)], dtype=object)
+        return pd.Series([_passages(words, own, length) for words, own in zip(text_codes(texts), places)], dtype=object)
 
     places = suffixes.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     found = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", F.explode(passages("text", "places")).alias("p"))
