@@ -75,7 +75,7 @@ class GridBounds:
 
     @property
     def start_micros(self) -> int:
-        return _to_micros(self.start)
+        return 0 if self.empty else _to_micros(self.start)
 
     @property
     def slots(self) -> int:

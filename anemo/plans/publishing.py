@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,7 +149,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table_path = f"{shared_dir(spark)}/incremental_refresh/{uuid.uuid4().hex}"
     arrival_day = utc_date("received_at")
     days = sorted(r[0] for r in raw.select(arrival_day.alias("d")).distinct().collect())
+    written = 0
     for d in days:
-        upsert_batch(spark, table_path, raw.where(arrival_day == F.lit(d)))
+        # A range on the stored column, so that each batch reads only its own part of the table.
+        begin, end = (F.to_timestamp(F.lit(f"{x} 00:00:00+00:00")) for x in (d, d + dt.timedelta(days=1)))
+        written += upsert_batch(spark, table_path, raw.where((F.col("received_at") >= begin) & (F.col("received_at") < end)))
+    if not written:
+        return raw.limit(0).withColumn("event_date", utc_date("timestamp"))
     return spark.read.parquet(table_path).select(*raw.columns, "event_date")
 

@@ -133,6 +133,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timeZone", "UTC")
         .option("mode", "PERMISSIVE")
         .schema(CSV_SCHEMA)
         .csv(path)

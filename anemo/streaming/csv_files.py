@@ -60,7 +60,7 @@ def start_csv_ingest(
     uri_root: str | None = None,
     max_files_per_trigger: int = 50,
     available_now: bool = True,
-    max_file_age: str = "30d",
+    max_file_age: str = "36500d",
 ):
     """Start the stream: landed CSV files to typed readings in a Parquet folder.
 

@@ -122,7 +122,7 @@ class ReadingsLedger:
         checkpoint_path: str,
         max_files_per_trigger: int = 1,
         available_now: bool = True,
-        max_file_age: str = "30d",
+        max_file_age: str = "36500d",
     ):
         """Start the stream over Parquet files landing in ``source_path``.
 
