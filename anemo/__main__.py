@@ -13,7 +13,7 @@ import importlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-MODULES = ["cleaning", "fleet_reports", "quality", "corrections", "landing", "publishing", "models"]
+MODULES = ["cleaning", "fleet_reports", "quality", "corrections", "landing", "publishing", "models", "comparisons", "diagnostics", "forecast", "daily_load"]
 
 
 def find_job(name: str):

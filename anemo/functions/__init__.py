@@ -1,7 +1,6 @@
 """Column-level helpers: pure ``Column -> Column`` functions built on Spark built-ins."""
 
 from anemo.functions.numeric import is_finite, is_valid_non_negative, round_half_up
-from anemo.functions.ordering import nulls_last
 from anemo.functions.quantiles import approx_quantile, exact_quantile
 from anemo.functions.time import (
     floor_to_step,
@@ -18,7 +17,6 @@ __all__ = [
     "is_finite",
     "is_valid_non_negative",
     "micros",
-    "nulls_last",
     "round_half_up",
     "utc_date",
     "utc_hour_of_day",

@@ -47,10 +47,11 @@ def daily_summary(
     cleaned: DataFrame,
     entity: str = "turbine_id",
     day: str = "event_date",
-    col: str = "power_output_clean",
+    power: str = "power_output",
 ) -> DataFrame:
-    """Per entity and day: power statistics plus completeness counts and percent."""
-    out = cleaned.groupBy(entity, day).agg(*daily_stats_aggs(col), *completeness_aggs())
+    """Per entity and day: statistics of the cleaned power plus completeness counts and percent."""
+    counts = completeness_aggs(imputed_flag=f"{power}_imputed", outlier_flag=f"{power}_outlier")
+    out = cleaned.groupBy(entity, day).agg(*daily_stats_aggs(f"{power}_clean"), *counts)
     return out.withColumn(
         "completeness_pct", completeness_pct(F.col("observed_reading_count"), F.col("expected_reading_count"))
     )

@@ -2,14 +2,15 @@
 
 Scale notes
 -----------
-* ``dedupe_readings`` is a grouped ``min(struct)``: Spark combines map-side
-  before the shuffle, so a key re-sent thousands of times (a hot logger) costs
-  one partial row per map task, not one row per copy.
+* ``dedupe_readings`` keeps row number one of each key. Spark applies that limit
+  before the shuffle too, so a key re-sent thousands of times (a hot logger)
+  costs one row per map task, not one row per copy.
 * The grid bounds are two scalars, fetched with one tiny global aggregate and
   inlined as literals, so the grid needs no cross join and no broadcast.
 * ``fill_gaps`` keeps only readings that sit on a grid hour before it shuffles
   by entity, so every entity task holds at most ``2 * hours`` rows however
-  dense the entity's raw stream is. Everything downstream that needs an
+  dense the entity's raw stream is. Expected times are generated after that
+  shuffle, from one marker row per entity. Everything downstream that needs an
   entity's whole timeline (fences, medians, direction fill, daily summary)
   reuses that single partitioning.
 """
@@ -19,10 +20,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anemo.functions.ordering import nulls_last
 from anemo.functions.time import MICROS_PER_SECOND, micros
 from anemo.operators.spec import TURBINE
 
@@ -50,11 +50,8 @@ def dedupe_readings(
     keys = keys or TURBINE.keys
     order_by = order_by if order_by is not None else TURBINE.dedupe_order
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    # The sort key holds every non-key column (with its null flag), so the
-    # winning struct is also the winning row.
-    best = F.min(F.struct(*nulls_last(*order_by, *rest))).alias("_best")
-    values = [F.col(f"_best._{c}_key").alias(c) for c in [*order_by, *rest]]
-    return df.groupBy(*keys).agg(best).select(*keys, *values).select(*df.columns)
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in [*order_by, *rest]])
+    return df.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
 
 
 @dataclass(frozen=True)
@@ -153,28 +150,27 @@ def fill_gaps(
     entity: str = "turbine_id",
     time: str = "timestamp",
     missing_flag: str = "is_missing_record",
+    entities: DataFrame | None = None,
 ) -> DataFrame:
     """Align deduplicated readings to the grid; one row per (entity, expected time).
 
     Other columns of ``deduped`` are carried through and are null on slots where
     no reading arrived; ``missing_flag`` marks those slots. Readings off the grid
-    do not appear. The output is hash-partitioned by ``entity``.
+    do not appear. ``entities`` may name the entities when they can be listed more
+    cheaply than from ``deduped``. The output is hash-partitioned by ``entity``.
     """
     payload = [c for c in deduped.columns if c not in (entity, time)]
-    row_type = deduped.select(F.struct(*payload).alias("_r")).schema["_r"].dataType
-    present = deduped.where(is_grid_time(F.col(time), bounds)).select(
-        entity, time, F.struct(*payload).alias("_r")
-    )
-    grid = expected_grid(entities_of(deduped, entity), bounds, entity, time).select(
-        entity, time, F.lit(None).cast(row_type).alias("_r")
-    )
-    slots = (
-        present.unionByName(grid)
-        .repartition(entity)
-        .groupBy(entity, time)
-        .agg(F.max("_r").alias("_r"))
-    )
-    return slots.select(entity, time, "_r.*", F.col("_r").isNull().alias(missing_flag))
+    present = deduped.where(is_grid_time(F.col(time), bounds)).select(entity, time, *payload, F.lit(True).alias("_present"))
+    markers = entities_of(deduped, entity) if entities is None else entities.select(entity)
+    rows = present.unionByName(markers, allowMissingColumns=True).repartition(entity)
+    steps = F.array().cast("array<int>") if bounds.empty else F.sequence(F.lit(0), F.lit(bounds.slots - 1))
+    expected = F.transform(steps, lambda k: _slot_timestamp(bounds, k))
+    times = F.explode(F.when(F.col("_present"), F.array(time)).otherwise(expected))
+    # A slot has one reading at most, so each maximum is that reading's value. Columns that
+    # no later step uses fall out of the shuffle, which they would not inside a struct.
+    values = [F.max(c).alias(c) for c in payload]
+    slots = rows.withColumn(time, times).groupBy(entity, time).agg(*values, F.max("_present").alias("_present"))
+    return slots.select(entity, time, *payload, F.col("_present").isNull().alias(missing_flag))
 
 
 def off_grid_readings(

@@ -4,9 +4,9 @@
 folder and return one result each. Physical shape of the chain:
 
 1. scan (only needed columns), keep keyed rows;
-2. shuffle on (entity, time) with map-side ``min(struct)``: dedupe;
+2. shuffle on (entity, time), at most one row per key and map task: dedupe;
 3. one scalar job for the grid bounds;
-4. keep on-grid readings, add generated grid rows, shuffle once by entity;
+4. keep on-grid readings, shuffle once by entity, generate the missing hours there;
 5. fences, direction fill and medians as windows over that partitioning, with
    one re-sort (for the entity-day medians);
 6. daily summary grouped by (entity, day) on the same partitioning, stored once
@@ -88,8 +88,22 @@ class CleaningRun:
 
     @property
     def cleaned(self) -> DataFrame:
-        """The published cleaned-readings columns."""
-        return self.full.select(*CLEANED_COLUMNS)
+        """The published cleaned-readings columns, under the names of the feed."""
+        return self.full.select(*cleaned_columns(self.spec))
+
+
+def cleaned_columns(spec: FleetSpec = TURBINE) -> list[str]:
+    """``CLEANED_COLUMNS`` with the names that ``spec`` gives to keys, source, day and measures."""
+    named = {getattr(TURBINE, part): getattr(spec, part) for part in ("entity", "time", "source", "day")}
+    measures = dict(zip(TURBINE.measures, spec.measures))
+
+    def renamed(column: str) -> str:
+        for old, new in measures.items():
+            if column == old or column.startswith(f"{old}_"):
+                return new + column[len(old) :]
+        return named.get(column, column)
+
+    return [renamed(column) for column in CLEANED_COLUMNS]
 
 
 def clean_readings(
@@ -116,12 +130,19 @@ def clean_readings(
         lo, hi = F.lit(bounds.start_micros), F.lit(bounds.start_micros) + F.lit((bounds.slots - 1) * bounds.step_micros)
         keyed = keyed.where((micros(spec.time) >= lo) & (micros(spec.time) <= hi))
     if deduped is None:
-        deduped = timeline.dedupe_readings(keyed, spec.keys, spec.dedupe_order)
+        order = [c for c in spec.dedupe_order if c in keyed.columns]  # files have no arrival time
+        deduped = timeline.dedupe_readings(keyed, spec.keys, order)
     # Dedupe keeps every key, so the bounds come from a two-column scan of the
     # keyed rows instead of the deduplicated frame.
     if bounds is None:
         bounds = timeline.time_bounds(keyed, spec.time, spec.step_seconds)
-    slots = timeline.fill_gaps(deduped, bounds, spec.entity, spec.time)
+    entities = timeline.entities_of(keyed, spec.entity)
+    slots = timeline.fill_gaps(deduped, bounds, spec.entity, spec.time, entities=entities)
+    return CleaningRun(keyed, deduped, bounds, slots, clean_slots(slots, spec, iqr_multiplier), spec)
+
+
+def clean_slots(slots: DataFrame, spec: FleetSpec = TURBINE, iqr_multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+    """Flag, mask and impute the measures of gap-filled slots."""
     flagged = outliers.flag_iqr_outliers(slots, spec.entity, spec.iqr_measures, iqr_multiplier)
     flagged = outliers.flag_out_of_range(flagged, spec.direction)
     flagged = outliers.mask_outliers(flagged, spec.measures)
@@ -129,8 +150,7 @@ def clean_readings(
     # The slots arrive sorted by (entity, time): the time-ordered direction fill
     # runs first on that order, and only the entity-day medians need a re-sort.
     full = impute.impute_neighbour_fill(flagged, spec.entity, spec.time, spec.direction)
-    full = impute.impute_median_cascade(full, spec.entity, spec.day, spec.iqr_measures)
-    return CleaningRun(keyed, deduped, bounds, slots, full, spec)
+    return impute.impute_median_cascade(full, spec.entity, spec.day, spec.iqr_measures)
 
 
 def summarise(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -139,14 +159,15 @@ def summarise(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     The per-turbine daily rows feed both the scores and the per-day baseline,
     so they are materialized once rather than recomputed by each branch.
     """
-    summary = materialize(daily_summary(run.full, run.spec.entity, run.spec.day))
-    scored = score_against_peers(summary, [run.spec.day], k=threshold, baseline_rows=run.bounds.days)
-    return scored.select(*SUMMARY_COLUMNS)
+    spec = run.spec
+    summary = materialize(daily_summary(run.full, spec.entity, spec.day, spec.power))
+    scored = score_against_peers(summary, [spec.day], k=threshold, baseline_rows=run.bounds.days)
+    return scored.select(spec.day, spec.entity, *SUMMARY_COLUMNS[2:])
 
 
 def scored_daily_stats(run: CleaningRun, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Daily power statistics scored against the fleet, with the deviation side."""
-    stats = materialize(daily_stats(run.full, run.spec.entity, run.spec.day))
+    stats = materialize(daily_stats(run.full, run.spec.entity, run.spec.day, f"{run.spec.power}_clean"))
     return score_against_peers(stats, [run.spec.day], k=threshold, baseline_rows=run.bounds.days, with_deviation=True)
 
 

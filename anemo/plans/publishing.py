@@ -16,14 +16,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anemo.functions.time import utc_date
 from anemo.operators import timeline
-from anemo.operators.lineage import shared_dir
+from anemo.operators.lineage import materialize, shared_dir
 from anemo.operators.anomaly import score_against_peers
 from anemo.operators.summary import daily_summary
+from anemo.operators.spec import ANOMALY_THRESHOLD, IQR_MULTIPLIER
 from anemo.plans.cleaning import SUMMARY_COLUMNS, clean_readings
 from anemo.sources import csv_lines, tables
 
@@ -67,7 +69,7 @@ def publish(
     cleaned: DataFrame,
     days: int,
     database: str = DATABASE,
-    threshold: float = 2.0,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> tuple[str, str]:
     """Write the cleaned table, derive the summary from it, write that; return both table names.
 
@@ -96,23 +98,39 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, short in ((cleaned_name, CLEANED_TABLE), (summary_name, SUMMARY_TABLE))
     ]
-    return parts[0].unionByName(parts[1])
+    # Stored, so that a later run that replaces the tables leaves this report as it is.
+    return materialize(parts[0].unionByName(parts[1]))
 
 
-def landed_readings(lines: DataFrame) -> DataFrame:
-    """Typed readings from landed CSV lines, one per key: earliest landing, then file, then line."""
-    parsed = csv_lines.parse_reading_lines(lines, keep=["landed_at"])
-    keyed = timeline.require_keys(parsed)
-    return timeline.dedupe_readings(keyed, ["turbine_id", "timestamp"], ["landed_at", "source_file", "line_no"])
+LANDING_ORDER = ["landed_at", "source_file", "line_no"]
 
 
-def fleet_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest landed CSV files, clean them, publish both tables and return the published summary."""
-    lines = tables.reading_lines(spark, data_dir)
-    deduped = landed_readings(lines)
-    run = clean_readings(deduped, deduped=deduped)
-    _, summary_name = publish(spark, run.cleaned, run.bounds.days)
-    return spark.table(summary_name).select(*SUMMARY_COLUMNS)
+def fleet_cleaning_run(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = DATABASE,
+    threshold: float = ANOMALY_THRESHOLD,
+    iqr_multiplier: float = IQR_MULTIPLIER,
+) -> DataFrame:
+    """Ingest landed CSV lines, clean them, publish both tables and return the published summary.
+
+    Of lines with the same turbine and time the earliest landed one counts, then file, then line.
+    """
+    parsed = csv_lines.parse_reading_lines(tables.reading_lines(spark, data_dir), keep=["landed_at"])
+    deduped = timeline.dedupe_readings(timeline.require_keys(parsed), order_by=LANDING_ORDER)
+    run = clean_readings(parsed, iqr_multiplier=iqr_multiplier, deduped=deduped)
+    _, summary_name = publish(spark, run.cleaned, run.bounds.days, database, threshold)
+    return materialize(spark.table(summary_name).select(*SUMMARY_COLUMNS))
+
+
+def read_stored(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def upsert_batch(
@@ -132,13 +150,9 @@ def upsert_batch(
     touched = [r[0] for r in keyed.select(utc_date("timestamp").alias(day)).distinct().collect()]
     if not touched:
         return 0
-    try:
-        stored = spark.read.parquet(table_path).where(F.col(day).isin(touched)).select(*keys)
-        new = best.join(stored, keys, "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        new = best
+    stored, new = read_stored(spark, table_path), best
+    if stored is not None:
+        new = best.join(stored.where(F.col(day).isin(touched)).select(*keys), keys, "left_anti")
     new.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(table_path)
     return len(touched)
 

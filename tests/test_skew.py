@@ -26,11 +26,12 @@ def _hot_readings(spark, n: int = 3000):
     return spark.createDataFrame(rows, READINGS_SCHEMA)
 
 
-def test_dedupe_combines_a_hot_key_map_side(spark):
+def test_dedupe_limits_a_hot_key_before_the_shuffle(spark):
     df = _hot_readings(spark).repartition(6)
     out = timeline.dedupe_readings(df)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    before_shuffle = plan[plan.index("Exchange") :]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle, plan
     hot = out.where("turbine_id = 7").collect()
     assert len(hot) == 1
     brute = (
