@@ -13,6 +13,8 @@ import importlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anemo.operators.lineage import drop_materialized
+
 MODULES = ["cleaning", "fleet_reports", "quality", "corrections", "landing", "publishing", "models", "comparisons", "diagnostics", "forecast", "daily_load"]
 
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     if not isinstance(result, DataFrame):
         raise SystemExit(f"{args.job} does not return a table")
     result.write.mode("overwrite").parquet(args.output)
+    drop_materialized(spark)
 
 
 if __name__ == "__main__":

@@ -28,6 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+#: Folders that ``materialize`` wrote in this process.
+_STORED: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it reliably and return a frame that reads the stored copy.
 
@@ -37,5 +41,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    _STORED.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> int:
+    """Delete every copy that ``materialize`` stored in this process; returns how many there were.
+
+    Frames that still read such a copy fail afterwards, so a long-running session
+    calls this once it has written or collected its results.
+    """
+    dropped = 0
+    while _STORED:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        dropped += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return dropped

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anemo.functions.time import utc_date
-from anemo.operators.lineage import materialize, shared_dir
+from anemo.operators.lineage import drop_materialized, materialize, shared_dir
 from anemo.operators.spec import ANOMALY_THRESHOLD, IQR_MULTIPLIER
 from anemo.plans.cleaning import clean_readings
 from anemo.plans.publishing import DATABASE, LANDING_ORDER, publish, read_stored, upsert_batch
@@ -106,6 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("anemo-daily-load").getOrCreate()
     load_lines(spark, landed_files(spark, args.input), args.folder, args.database, args.threshold, args.iqr_multiplier).show(100, False)
+    drop_materialized(spark)
 
 
 if __name__ == "__main__":
