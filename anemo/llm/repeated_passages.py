@@ -11,6 +11,8 @@ suffix are compared as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,6 +24,9 @@ from anemo.operators.lineage import materialize
 #: Words that decide whether a suffix is kept.
 MARK = 8
 
+#: Rows that are handed to Spark together.
+ROWS_TOGETHER = 1 << 18
+
 
 def minimisers(words: np.ndarray, length: int) -> np.ndarray:
     """For each passage of ``length`` words, by its start: where its kept suffix begins.
@@ -36,44 +41,61 @@ def minimisers(words: np.ndarray, length: int) -> np.ndarray:
     return np.arange(count) + marks.argmin(axis=1)
 
 
-def kept_suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """The kept suffixes as doc_id, place and ``code`` (a hash of the suffix's first words)."""
+def find_in_texts(docs: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], place: str) -> DataFrame:
+    """What ``find`` gives for the words of each text, one row each: doc_id, ``code`` and the column ``place``.
 
-    @F.pandas_udf("array<struct<code: long, place: int>>")
-    def suffixes(texts: pd.Series) -> pd.Series:
-        return pd.Series([_suffixes(words, length) for words in text_codes(texts)], dtype=object)
+    ``docs`` has doc_id and text; further columns are passed on to ``find``.
+    """
 
-    return docs.select("doc_id", F.explode(suffixes("text")).alias("s")).select("doc_id", "s.code", "s.place")
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            held, size = [], 0
+            further = [frame[name] for name in frame.columns[2:]]
+            for doc_id, words, *own in zip(frame["doc_id"], text_codes(frame["text"]), *further):
+                codes, places = find(words, *own)
+                held.append((np.full(len(codes), doc_id), codes.view(np.int64), places))
+                size += len(codes)
+                if size >= ROWS_TOGETHER:
+                    yield as_frame(held)
+                    held, size = [], 0
+            if size:
+                yield as_frame(held)
 
+    def as_frame(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("doc_id", "code", place), map(np.concatenate, zip(*held)))))
 
-def _suffixes(words: np.ndarray, length: int) -> list[dict[str, int]]:
-    places = np.unique(minimisers(words, length))
-    codes = run_hashes(words, length - length // 2)[places].view(np.int64)
-    return [{"code": code, "place": place} for code, place in zip(codes.tolist(), places.tolist())]
+    return docs.mapInPandas(rows, f"doc_id long, code long, {place} int")
 
 
-def passages_around(docs: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
-    """All passages of ``length`` words that include one of the suffixes: doc_id, first_word and ``code``."""
+def kept_suffixes(docs: DataFrame, length: int) -> DataFrame:
+    """The kept suffixes as doc_id, ``code`` (a hash of the suffix's first words) and place."""
 
-    @F.pandas_udf("array<struct<code: long, first_word: int>>")
-    def passages(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([_passages(words, own, length) for words, own in zip(text_codes(texts), places)], dtype=object)
+    def suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.unique(minimisers(words, length))
+        return run_hashes(words, length - length // 2)[places], places
 
-    places = suffixes.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    found = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", F.explode(passages("text", "places")).alias("p"))
-    return found.select("doc_id", "p.code", "p.first_word")
+    return find_in_texts(docs.select("doc_id", "text"), suffixes, "place")
 
 
-def _passages(words: np.ndarray, places: np.ndarray, length: int) -> list[dict[str, int]]:
-    firsts = np.flatnonzero(np.isin(minimisers(words, length), places))
-    codes = run_hashes(words, length)[firsts].view(np.int64)
-    return [{"code": code, "first_word": first} for code, first in zip(codes.tolist(), firsts.tolist())]
+def passages_around(docs: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
+    """All passages of ``length`` words that include one of the suffixes: doc_id, ``code`` and first_word."""
+
+    def passages(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.flatnonzero(np.isin(minimisers(words, length), places))
+        return run_hashes(words, length)[firsts], firsts
+
+    places = suffixes.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return find_in_texts(docs.select("doc_id", "text").join(places, "doc_id"), passages, "first_word")
 
 
 def in_several_documents(rows: DataFrame) -> DataFrame:
-    """Codes that occur in more than one document, with the smallest doc_id that has them."""
+    """Codes that occur in more than one document, with the smallest doc_id that has them.
+
+    They are stored, so that a join with them starts from two plain shuffles: only then
+    does Spark split the rows of a very common code over several tasks.
+    """
     ends = rows.groupBy("code").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-    return ends.where("first_doc_id <> _last").drop("_last")
+    return materialize(ends.where("first_doc_id <> _last").drop("_last"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -86,9 +108,9 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     without a doc_id give nothing; rows that repeat a doc_id count as one document.
     """
     named = docs.select("doc_id", "text").where("doc_id is not null")
-    suffixes = kept_suffixes(named, length)
+    suffixes = materialize(kept_suffixes(named, length))
     shared = materialize(suffixes.join(in_several_documents(suffixes), "code", "left_semi").select("doc_id", "place"))
-    passages = materialize(passages_around(named, shared, length).distinct())
+    passages = materialize(passages_around(named, shared, length))
     repeated = passages.join(in_several_documents(passages), "code")
     by_document = Window.partitionBy("doc_id").orderBy("first_word")
     apart = F.col("first_word") > F.lag("first_word", 1, -length).over(by_document) + length
