@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Characters of text that are counted together.
-CALL_CHARS = 1 << 22
+#: Characters of text that are counted together. The tokenizer holds several hundred bytes for each new piece.
+CALL_CHARS = 1 << 18
 
-#: Pieces whose lengths a worker remembers.
-KNOWN_PIECES = 1 << 20
+#: Pieces whose lengths a worker remembers, and the characters of the longest.
+KNOWN_PIECES = 1 << 19
+KNOWN_CHARS = 256
 
 #: A single blank before a letter always begins a token, or none where blanks are dropped,
 #: so the counts on both sides of it add up. Long texts are cut here, mostly into words.
@@ -33,9 +34,13 @@ def batch_lengths(tokenizer: Tokenizer, texts: list[str | None], known: dict[str
         split = [SAFE_CUT.split(text) for text in batch]
         if len(known) > KNOWN_PIECES:
             known.clear()
-        if new := list(set(chain.from_iterable(split)).difference(known)):
+        new = list(set(chain.from_iterable(split)).difference(known))
+        if new:
             known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         lengths += [sum(map(known.__getitem__, parts)) for parts in split]
+        for piece in new:
+            if len(piece) > KNOWN_CHARS:
+                del known[piece]
     return lengths
 
 
