@@ -10,9 +10,6 @@ its lines are exploded.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,26 +27,25 @@ CSV_STREAM_COLUMNS = [
 ]
 
 
-def landed_lines(files: DataFrame, landing_dir: str, uri_root: str | None = None) -> DataFrame:
+#: A landed file's text, and what the names of its folders say about it.
+LANDED_SCHEMA = "value string, file_key long, landed_micros long"
+
+
+def landed_lines(files: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
     """One row per line of each file: source_file, line_no (1-based), line, landed_at.
 
-    ``source_file`` is the file's path below ``landing_dir`` prefixed with
-    ``uri_root`` when given (the address the landing zone stands for), else the
-    file's own URI. ``landed_at`` is the file's modification time.
+    A plain file is named by its own URI and landed when it was last modified. With
+    ``addresses`` (file_key, source_file), files lie in folders
+    ``file_key=.../landed_micros=...`` that tell both.
     """
-    path = F.col("_metadata.file_path")
-    if uri_root is not None:
-        root = os.path.abspath(landing_dir).rstrip("/") + "/"
-        relative = F.regexp_replace(path, "^.*?" + re.escape(root), "")
-        source = F.concat(F.lit(uri_root), relative)
+    if addresses is None:
+        source, landed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     else:
-        source = path
-    with_meta = files.select(
-        source.alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"),
-    )
-    return with_meta.select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
+        files = files.join(addresses, "file_key")
+        source, landed = F.col("source_file"), F.timestamp_micros("landed_micros")
+    lines = F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line")
+    numbered = files.select(source.alias("source_file"), landed.alias("landed_at"), lines)
+    return numbered.select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
 
 
 def start_csv_ingest(
@@ -57,7 +53,7 @@ def start_csv_ingest(
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    uri_root: str | None = None,
+    addresses: DataFrame | None = None,
     max_files_per_trigger: int = 50,
     available_now: bool = True,
     max_file_age: str = "36500d",
@@ -67,15 +63,15 @@ def start_csv_ingest(
     ``max_file_age`` is how much older than the newest file seen a landing file
     may be and still be picked up (Spark's default is seven days).
     """
+    reader = spark.readStream.format("text")
+    reader = reader.option("recursiveFileLookup", True) if addresses is None else reader.schema(LANDED_SCHEMA)
     files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        reader.option("wholetext", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", max_file_age)
         .load(landing_dir)
     )
-    lines = landed_lines(files, landing_dir, uri_root)
+    lines = landed_lines(files, addresses)
     typed = csv_lines.parse_reading_lines(lines, keep=["landed_at"]).select(*CSV_STREAM_COLUMNS)
     writer = typed.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -83,8 +79,8 @@ def start_csv_ingest(
 
 
 def run_csv_ingest(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, uri_root: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, addresses: DataFrame | None = None
 ) -> DataFrame:
     """Consume every file landed so far and return everything ingested until now."""
-    start_csv_ingest(spark, landing_dir, output_dir, checkpoint_dir, uri_root).awaitTermination()
+    start_csv_ingest(spark, landing_dir, output_dir, checkpoint_dir, addresses).awaitTermination()
     return spark.read.parquet(output_dir).select(*CSV_STREAM_COLUMNS)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
 
 from anemo.sources import csv_lines
+from anemo.streaming import csv_files
 
 
 def test_read_csv_files_binds_by_position_and_records_the_file(spark, scratch_dir):
@@ -28,3 +30,18 @@ def test_read_csv_files_binds_by_position_and_records_the_file(spark, scratch_di
     assert sum(r.timestamp is None for r in rows) == 1
     short = [r for r in rows if r.turbine_id == 2 and r.wind_direction == 180][0]
     assert short.power_output is None
+
+
+def test_a_restarted_stream_reads_a_file_with_an_old_time(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "out", "checkpoint"))
+    for turbine, age_days in ((1, 0), (2, 400)):
+        folder = os.path.join(landing, f"group{turbine}")
+        os.makedirs(folder)
+        file = os.path.join(folder, "readings.csv")
+        with open(file, "w") as fh:  # made-up readings
+            fh.write(f"timestamp,turbine_id,wind_speed,wind_direction,power_output\n2022-03-01 00:00:00,{turbine},5.0,90,1.5\n")
+        landed = time.time() - age_days * 86400
+        os.utime(file, (landed, landed))
+        rows = csv_files.run_csv_ingest(spark, landing, out, checkpoint).collect()
+        assert sorted((r.turbine_id, r.line_no) for r in rows) == [(k, 2) for k in range(1, turbine + 1)]
+    assert all(r.source_file.endswith(f"group{r.turbine_id}/readings.csv") for r in rows)
