@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -166,24 +167,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, reca
     Null, empty and very short items and null texts match nothing. The benchmark
     is taken in passes of bounded size, each of which reads all documents.
     """
-    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
     schema = "array<struct<item_id: long, first_word: long, n_words: long, edits: long>>"
 
-    def one_pass(k: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        known = Items([tuple(row) for row in rows], edits, recall)
-
+    def one_pass(known: Items) -> DataFrame:
         @F.pandas_udf(schema)
         def leaks(texts: pd.Series) -> pd.Series:
             return pd.Series([_as_rows(leaks) for leaks in _search(texts, known)], dtype=object)
 
         return docs.select("doc_id", F.explode(leaks("text")).alias("leak")).select("doc_id", "leak.*")
 
-    found = one_pass(0)
-    for k in range(1, passes):
-        found = found.union(one_pass(k))
-    return found
+    return reduce(DataFrame.union, map(one_pass, _item_passes(benchmark, edits, recall)))
+
+
+def _item_passes(benchmark: DataFrame, edits: float, recall: float) -> Iterator[Items]:
+    """The benchmark in parts of bounded size; at least one, which may be empty."""
+    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
+    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    for k in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
+        yield Items([tuple(row) for row in rows], edits, recall)
 
 
 def _search(texts: pd.Series, known: Items) -> Iterator[list[tuple[int, int, int, int]]]:
@@ -201,7 +203,17 @@ def _as_rows(leaks: list[tuple[int, int, int, int]]) -> list[dict[str, int]]:
     return [dict(zip(("item_id", "first_word", "n_words", "edits"), leak)) for leak in leaks]
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
-    """The documents without those that hold a benchmark item; their columns stay as they are."""
-    leaking = find_leaks(docs, benchmark, edits).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = 0.99) -> DataFrame:
+    """The documents without those that hold a benchmark item; their columns stay as they are.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+
+    def without(rows: DataFrame, known: Items) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def clean(texts: pd.Series) -> pd.Series:
+            return pd.Series([not leaks for leaks in _search(texts, known)], dtype=bool)
+
+        return rows.where(clean("text"))
+
+    return reduce(without, _item_passes(benchmark, edits, recall), docs)

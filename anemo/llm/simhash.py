@@ -181,17 +181,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     printed = materialize(add_fingerprint(docs.select("doc_id", "text"), shingle).drop("text"))
     groups = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = smallest_reachable(near_links(groups.where("node is not null"), radius))
-    component = F.coalesce(F.col("root"), F.col("node")).alias("component_id")
-    labelled = materialize(groups.join(roots, "node", "left").select("fingerprint", component))
+    labelled = materialize(_components(groups, radius).select("fingerprint", "component_id"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return printed.join(labelled, "fingerprint").select("doc_id", digits, "component_id")
 
 
+def _components(groups: DataFrame, radius: int) -> DataFrame:
+    """Add ``component_id``, the smallest node that each row (node, fingerprint) reaches."""
+    roots = smallest_reachable(near_links(groups.where("node is not null"), radius))
+    return groups.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node")).drop("root")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One document of each group of near copies stays: the one with the smallest doc_id. Columns stay as they are.
+    """Exactly one row of each group of near copies stays: one with the smallest doc_id. Columns stay as they are.
 
-    Of rows that repeat a doc_id none is dropped for the other.
+    Rows are told apart by a key of their own, so they may repeat a doc_id or have
+    none; a row with a null doc_id stays if no row of its group has one.
     """
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    printed = materialize(add_fingerprint(keyed.select("_row", "doc_id", "text"), shingle).drop("text"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    groups = materialize(printed.groupBy("fingerprint").agg(F.min("_row").alias("node"), F.min(first).alias("first")))
+    kept = _components(groups, radius).groupBy("component_id").agg(F.min("first").alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
