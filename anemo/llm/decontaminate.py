@@ -9,12 +9,13 @@ the target recall asks for. Each match is verified by its exact edit distance.
 
 Windows of a benchmark item's size are placed wherever the text repeats one of
 the item's blocks. An item within the allowed edits always keeps a whole block,
-so no window that could match is passed over.
+so no window that could match is passed over. Short items are looked up whole.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,7 +29,7 @@ from anemo.llm.words import PLAIN, run_hashes, text_codes
 #: Words that an item's blocks have; items keep one whole block within the allowed edits.
 BLOCK = 3
 
-#: Shorter items are everyday phrases and prove nothing.
+#: Items with fewer words are found only without edits; an edit makes another question of them.
 LEAST_WORDS = 8
 
 #: Share of an item's words that may be inserted, deleted or replaced.
@@ -46,12 +47,32 @@ SYMBOLS_PER_WALK = 1 << 20
 WORDS_PER_SEARCH = 1 << 20
 
 
+#: Letters of scripts without blanks between words: Thai, Lao, Myanmar, Khmer, kana, Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+#: Punctuation of these scripts.
+MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def spaced(text: str | None) -> str | None:
+    """The text with each letter of a script without blanks as a word of its own."""
+    if text is None or text.isascii() or not UNSPACED.search(text):
+        return text
+    return UNSPACED.sub(r" \g<0> ", MARKS.sub(" ", text))
+
+
 class Items:
     """Benchmark items with their blocks and the samples of their walks."""
 
     def __init__(self, rows: list[tuple[int, str | None]], edits: float = EDITS, recall: float = 0.99, seed: int = 7) -> None:
-        found = list(zip([key for key, _ in rows], text_codes([text for _, text in rows], PLAIN)))
-        found = [(key, words) for key, words in found if len(words) >= LEAST_WORDS]
+        coded = list(zip([key for key, _ in rows], text_codes([spaced(text) for _, text in rows], PLAIN)))
+        found = [(key, words) for key, words in coded if len(words) >= LEAST_WORDS]
+        #: For each number of words below LEAST_WORDS: the sorted hashes of the items with so many, and their keys.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, LEAST_WORDS):
+            whole = sorted((run_hashes(words, size)[0], key) for key, words in coded if len(words) == size)
+            if whole:
+                self.short[size] = np.array([x[0] for x in whole], np.uint64), np.array([x[1] for x in whole], np.int64)
         self.keys = np.array([key for key, _ in found], np.int64)
         self.words = [words for _, words in found]
         self.sizes = np.array([len(words) for words in self.words], np.int64)
@@ -110,6 +131,23 @@ class Items:
         items, begins = np.divmod(np.unique(self.block_items[blocks] * span + begins + self.sizes.max(initial=0)), span)
         return items, begins - self.sizes.max(initial=0)
 
+    def whole(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
+        """Short items that stand in the texts word by word: text and leak, the first place for each item."""
+        for size, (hashes, keys) in self.short.items():
+            runs = run_hashes(words, size)
+            places = np.flatnonzero(np.isin(runs, hashes))
+            owners = np.searchsorted(bounds, places, "right") - 1
+            order = np.lexsort((places, runs[places], owners))
+            places, owners = places[order], owners[order]
+            codes = runs[places]
+            first = np.ones(len(places), bool)
+            first[1:] = (codes[1:] != codes[:-1]) | (owners[1:] != owners[:-1])
+            places, owners, codes = places[first], owners[first], codes[first]
+            low, high = (np.searchsorted(hashes, codes, side) for side in ("left", "right"))
+            for place, owner, a, b in zip(places.tolist(), owners.tolist(), low.tolist(), high.tolist()):
+                for key in keys[a:b].tolist():
+                    yield owner, (key, place - int(bounds[owner]), size, 0)
+
     def find(self, texts: list[np.ndarray]) -> list[list[tuple[int, int, int, int]]]:
         """Leaks in each text as (item_id, first word, words, edits), the closest place for each item.
 
@@ -137,7 +175,10 @@ class Items:
                 edits, offset, size = closest(self.words[item], region)
                 if edits <= slack and (known is None or edits < known[0]):
                     best[owner][item] = (edits, first + offset - int(bounds[owner]), size)
-        return [[(int(self.keys[i]), begin, size, edits) for i, (edits, begin, size) in sorted(x.items())] for x in best]
+        leaks = [[(int(self.keys[i]), begin, size, edits) for i, (edits, begin, size) in sorted(x.items())] for x in best]
+        for owner, leak in self.whole(words, bounds):
+            leaks[owner].append(leak)
+        return leaks
 
 
 def closest(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
@@ -162,9 +203,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, reca
 
     A document holds an item if some run of its words turns into the item's words
     with at most the share ``edits`` of them inserted, deleted or replaced.
+    Items of fewer than ``LEAST_WORDS`` words must stand in it unchanged. In scripts
+    without blanks between words, such as Chinese or Thai, each character is a word.
     Punctuation and the case of A-Z do not count. There is one row for each
     document and item, with the closest place; equal documents are found alike.
-    Null, empty and very short items and null texts match nothing. The benchmark
+    Null and empty items and null texts match nothing. The benchmark
     is taken in passes of bounded size, each of which reads all documents.
     """
     schema = "array<struct<item_id: long, first_word: long, n_words: long, edits: long>>"
@@ -190,7 +233,7 @@ def _item_passes(benchmark: DataFrame, edits: float, recall: float) -> Iterator[
 
 def _search(texts: pd.Series, known: Items) -> Iterator[list[tuple[int, int, int, int]]]:
     held, size = [], 0
-    for words in text_codes(texts, PLAIN):
+    for words in text_codes(map(spaced, texts), PLAIN):
         held.append(words)
         size += len(words)
         if size >= WORDS_PER_SEARCH:
