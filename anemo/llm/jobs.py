@@ -26,7 +26,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
-    rated = apply_rules(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rated = apply_rules(read_text_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return rated.select(*first, "n_lines", "n_stop_words", "n_ellipsis_lines", "n_bullet_lines")
 

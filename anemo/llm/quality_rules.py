@@ -15,13 +15,30 @@ from pyspark.sql import functions as F
 
 from anemo.llm.tables import words_of
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it with as was on are be this by from at or an not have "
-    "der die das und den von zu mit sich des dem auf für ist im nicht ein eine als auch "
-    "le la les de des et du un une en que qui dans pour pas sur au par est avec "
-    "el los las y que del se una por con no para su al lo como más"
-)
+#: Frequent function words by language code. Texts in other languages need none.
+STOP_WORDS = {
+    "en": "the of and to in is that for it with as was on are be this by from at or an not have",
+    "de": "der die das und den von zu mit sich des dem auf für ist im nicht ein eine als auch",
+    "fr": "le la les de des et du un une en que qui dans pour pas sur au par est avec",
+    "es": "el los las y que del se una por con no para su al lo como más",
+    "it": "il di che è la per un una non sono con del della dei si gli nel alla più anche",
+    "pt": "o os as de que do da em um uma para com não por mais dos das na se ao",
+    "nl": "de het een en van ik te dat die in is niet zijn op aan met voor er maar ook",
+    "pl": "w z na się nie że do to jest jak po ale od przez dla oraz był są tym które",
+    "cs": "se na je že s z do v to jako pro ale by jsem jsou po tak který při nebo",
+    "sv": "och att det som en på är av för med den till inte har ett om var jag från vid",
+    "da": "og at det er en til på som af for med den der ikke har et om var jeg fra",
+    "no": "og det er en til på som av for med den ikke har et om var jeg fra at ved",
+    "fi": "ja on ei se että oli hän mutta ovat kun tai myös kuin joka mukaan sen jos niin olla ole",
+    "hu": "a az és hogy nem is egy ez meg volt csak de ha mint már még el vagy azt ki",
+    "ro": "și în de la a cu pe nu că este din un o care pentru mai sau fi au prin",
+    "tr": "ve bir bu için ile de da çok daha gibi olarak olan ne var ama kadar sonra en her değil",
+    "id": "yang dan di ini itu dengan untuk dari dalam tidak pada adalah ke akan juga oleh atau ada telah sebagai",
+    "vi": "và của là có không được cho trong một các với này người những đã để từ khi cũng như",
+}
+
+#: Letters of the scripts in which these languages are written.
+LATIN = "[A-Za-z\u00c0-\u024f]"
 
 #: Windows of this many words count as repeated text when they occur twice.
 WINDOW = 3
@@ -29,28 +46,35 @@ WINDOW = 3
 
 @dataclass(frozen=True)
 class Rule:
-    """``low <= numerator / denominator <= high``; a missing bound is open, a zero denominator passes."""
+    """``low <= numerator / denominator <= high``; a missing bound is open, a zero denominator passes.
+
+    A rule with ``langs`` is only for texts in these languages.
+    """
 
     name: str
     numerator: str
     denominator: str
     low: float | None = None
     high: float | None = None
+    langs: tuple[str, ...] | None = None
 
-    def holds(self) -> Column:
+    def holds(self, lang: Column, latin: Column) -> Column:
+        """``lang`` is the text's language code, or null; then ``latin`` tells whether its letters are Latin."""
         top, base = F.col(self.numerator), F.col(self.denominator)
         ok = F.lit(True)
         if self.low is not None:
             ok = ok & (top >= self.low * base)
         if self.high is not None:
             ok = ok & (top <= self.high * base)
+        if self.langs is not None:
+            ok = ok | ~F.when(lang.isNotNull(), lang.isin(*self.langs)).otherwise(latin)
         return ok
 
 
 RULES = (
     Rule("mean word length", "word_chars", "n_words", 2.0, 14.0),
     Rule("symbols per word", "n_symbols", "n_words", None, 0.1),
-    Rule("stop words per word", "n_stop_words", "n_words", 0.02, None),
+    Rule("stop words per word", "n_stop_words", "n_words", 0.02, None, tuple(STOP_WORDS)),
     Rule("repeated lines", "n_dup_lines", "n_lines", None, 0.5),
     Rule("lines ending in an ellipsis", "n_ellipsis_lines", "n_lines", None, 0.3),
     Rule("lines starting with a bullet", "n_bullet_lines", "n_lines", None, 0.9),
@@ -98,7 +122,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.withColumns({"_words": words_of(F.col(text)), "_lines": F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
     lines, words = F.col("_lines"), F.col("_words")
-    stop = list(dict.fromkeys(STOP_WORDS.split()))
+    stop = list(dict.fromkeys(" ".join(STOP_WORDS.values()).split()))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -123,10 +147,15 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     base_failed: fewer than ``min_words`` words, or over half of the words in
     repeated windows. kept: not base_failed, and every rule of the table holds.
     A null, empty or blank text has no words and fails; equal rows get equal results.
+    The language is taken from a column ``lang`` with two-letter codes ("en", "pt-BR").
+    Where that says nothing, texts in Latin letters are taken for one of ``STOP_WORDS``.
     """
     measured = measure(docs, text)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    label = F.lower(F.regexp_extract("lang", "^[A-Za-z]{2}(?=$|[-_])", 0)) if "lang" in docs.columns else F.lit("")
+    lang = F.when(label != "", label)
+    latin = 2 * F.regexp_count(F.col(text), F.lit(LATIN)) > F.regexp_count(F.col(text), F.lit(r"\p{L}"))
     verdict = F.lit(True)
     for rule in rules:
-        verdict = verdict & rule.holds()
+        verdict = verdict & rule.holds(lang, F.coalesce(latin, F.lit(False)))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict)
