@@ -11,7 +11,9 @@ from anemo.llm.language_model import score_texts
 from anemo.llm.licence_scan import scan_licences
 from anemo.llm.main_text import extract_main_text
 from anemo.llm.mixing import mix_sizes
+from anemo.llm.packing import pack_documents
 from anemo.llm.quality_rules import apply_rules
+from anemo.llm.ranked_search import search
 from anemo.llm.repeated_passages import repeated_passages
 from anemo.llm.sharding import shard_documents
 from anemo.llm.simhash import near_duplicates
@@ -70,3 +72,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a language model of the corpus finds every document."""
     return score_texts(read_text_table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return search(read_text_table(spark, data_dir, "documents"), read_text_table(spark, data_dir, "benchmark"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, each document ending with token 1."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(read_text_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"), end_id=1)
