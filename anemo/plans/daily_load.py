@@ -76,7 +76,8 @@ def load_lines(
         F.count_if(is_data & F.col("reason").isNotNull()).alias("quarantined_lines"),
         F.count_if(is_data & F.col("reason").isNull()).alias("_usable"),
     )
-    new = stored.groupBy(day).agg(F.count(F.lit(1)).alias("_new"), F.count_distinct("event_date").alias("_days"))
+    loaded = stored.join(usable.select("source_file", "line_no"), ["source_file", "line_no"], "left_semi")
+    new = loaded.groupBy(day).agg(F.count(F.lit(1)).alias("_new"), F.count_distinct("event_date").alias("_days"))
     fresh = F.coalesce("_new", F.lit(0))
     report = landed.join(new, "landed_date", "left").select(
         "landed_date",

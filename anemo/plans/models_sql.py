@@ -2,7 +2,7 @@
 
 from anemo.plans.cleaning_sql import CLEANING_STEPS_SQL
 
-_SAMPLES = """,
+CURVE_STEPS_SQL = """,
 samples AS (
     SELECT t.model_code, c.wind_speed_clean_raw AS v, c.power_output_clean_raw AS p
     FROM cleaned c JOIN turbines t ON t.turbine_id = c.turbine_id JOIN turbine_models m ON m.model_code = t.model_code
@@ -18,12 +18,12 @@ fit AS (
 )
 """
 
-POWER_CURVE_FIT_SQL = "WITH " + CLEANING_STEPS_SQL + _SAMPLES + "SELECT * FROM fit"
+POWER_CURVE_FIT_SQL = "WITH " + CLEANING_STEPS_SQL + CURVE_STEPS_SQL + "SELECT * FROM fit"
 
 EXPECTED_POWER_SHORTFALL_SQL = (
     "WITH "
     + CLEANING_STEPS_SQL
-    + _SAMPLES
+    + CURVE_STEPS_SQL
     + """,
 e AS (
     SELECT c.turbine_id, c.event_date, c.power_output_clean,

@@ -18,7 +18,7 @@ from anemo.operators import timeline
 from anemo.operators.lineage import materialize
 from anemo.operators.summary import completeness_pct
 from anemo.operators.joins import join_small
-from anemo.plans.cleaning import clean_tables, summarise
+from anemo.plans.cleaning import CleaningRun, clean_tables, summarise
 from anemo.plans.registry import join_registry, registry_columns
 from anemo.sources import tables
 
@@ -238,13 +238,17 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of stage counts of a cleaning run, and whether they balance."""
-    raw = tables.readings(spark, data_dir)
-    run = _materialized_run(spark, data_dir)
+    return reconcile(tables.readings(spark, data_dir), _materialized_run(spark, data_dir))
+
+
+def reconcile(raw: DataFrame, run: CleaningRun) -> DataFrame:
+    """Stage counts of a cleaning run of ``raw``, each counted on its own, so that a lost or doubled row shows."""
     keyed = F.col("timestamp").isNotNull() & F.col("turbine_id").isNotNull()
     raw_counts = raw.agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(~keyed).alias("null_key_rows"),
+        (F.count_if(keyed) - F.count_distinct("turbine_id", "timestamp")).alias("duplicate_rows"),
     )
     dedup_counts = run.deduped.agg(
         F.count(F.lit(1)).alias("d"),
@@ -270,7 +274,7 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "files",
         "raw_rows",
         "null_key_rows",
-        (F.col("raw_rows") - F.col("null_key_rows") - deduped_rows).alias("duplicate_rows"),
+        "duplicate_rows",
         deduped_rows.alias("deduped_rows"),
         sc(dedup_counts, "o").alias("off_grid_rows"),
         *[

@@ -93,3 +93,17 @@ def test_files_load_once(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/store/readings").count() == 48
     assert sorted(r[0] for r in spark.read.parquet(f"{scratch_dir}/store/quarantine").select("reason").collect()) == ["malformed", "off_grid"]
     assert spark.table("load_test.cleaned_turbine_readings").count() == 48
+
+
+def test_log_counts_the_readings_of_its_own_files(spark, scratch_dir):
+    """Two files that land on one day are loaded one after the other."""
+    folder, logs = os.path.join(scratch_dir, "landing"), []
+    os.makedirs(folder)
+    for turbine, name in ((1, "a.csv"), (2, "b.csv")):
+        lines = [f"2024-05-01 {h:02d}:00:00,{turbine},5.0,90,1.5" for h in range(24)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write("\n".join(["timestamp,turbine_id,wind_speed,wind_direction,power_output", *lines]) + "\n")
+        os.utime(os.path.join(folder, name), (1714608000 + turbine,) * 2)
+        log = load_lines(spark, landed_files(spark, f"{folder}/{name}"), f"{scratch_dir}/store", database="log_test").collect()
+        logs.append([(row.duplicate_readings, row.new_readings) for row in log])
+    assert logs == [[(0, 24)], [(0, 24)]]
