@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: A comment, a tag with its name and attributes, or a declaration; each may end with the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S+)))?""")
@@ -29,14 +29,13 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.IGNORECASE) for tag in ("scr
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements that hold no text of an article.
-SKIPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
-)
+#: Elements that never hold text of an article, and those that stand around one.
+SKIPPED = frozenset("title script style noscript template button select textarea iframe object svg canvas dialog menu".split())
+SIDES = frozenset("nav footer aside".split())
 
 #: Elements that keep their text apart from the text around them.
 BLOCKS = frozenset(
-    "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
+    "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
@@ -45,27 +44,32 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 #: Class and id words of elements around an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|menu|nav\w*|newsletter|notice|popup|promo\w*"
-    r"|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|menu|nav\w*|newsletter|notice|popup|promo\w*"
+    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form".split())
 
+#: How many times more text than all the rest of the page makes an element with such a name or role hold the article.
+#: Readers may write more than the author, so comments need more.
+NAMED, COMMENTED, NEVER = 1, 10, math.inf
+
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "side")
 
-    def __init__(self, tag: str, parent: Element | None) -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, side: float | None = None) -> None:
+        self.tag, self.parent, self.side = tag, parent, side
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
 class PageParser:
-    """Builds the element tree of a page and leaves out what surrounds an article."""
+    """Builds the element tree of a page and marks what seems to surround an article."""
 
     def __init__(self, html: str) -> None:
         self.root = self.at = Element("body", None)
@@ -89,16 +93,16 @@ class PageParser:
             if tag not in VOID:
                 self.skipped.append(tag)
             return
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
             ends = ENDS.get(tag, set())
             self.close({"p"} | ends, within=BLOCKS - {"p"} - ends)
-        if tag not in VOID and self.surrounds(tag, attrs):
+        if tag in SKIPPED:
             self.skipped.append(tag)
             self.at.children.append(Element("hr", self.at))
             return
-        element = Element(tag, self.at)
+        element = Element(tag, self.at, None if tag in VOID else self.side_of(tag, attrs))
         self.at.children.append(element)
         if tag not in VOID:
             self.at = element
@@ -126,13 +130,17 @@ class PageParser:
         if found is not self.root:
             self.at = found.parent
 
-    def surrounds(self, tag: str, attrs: str) -> bool:
+    def side_of(self, tag: str, attrs: str) -> float | None:
+        """How much more text than the rest of the page the element needs to count as the article's; None if it stands around nothing."""
         found = {x[0].lower(): x[1] or x[2] or x[3] for x in ATTRIBUTE.findall(attrs)} if attrs else {}
-        if tag in SKIPPED or found.get("role") in ROLES or "hidden" in found:
-            return True
-        if tag == "header":
-            return not self.inside_article()
-        return tag not in ("article", "main") and bool(AROUND.search(f"{found.get('class', '')} {found.get('id', '')}"))
+        if tag in SIDES or "hidden" in found or (tag == "header" and not self.inside_article()):
+            return NEVER
+        if tag in ("article", "main"):
+            return None
+        names = f"{found.get('class', '')} {found.get('id', '')}"
+        if REPLIES.search(names):
+            return COMMENTED
+        return NAMED if tag == "form" or found.get("role") in ROLES or AROUND.search(names) else None
 
     def inside_article(self) -> bool:
         at = self.at
@@ -141,11 +149,55 @@ class PageParser:
         return at is not None
 
 
-def measure(root: Element) -> list[Element]:
-    """Set the counts and densities of all elements; returns them with parents first."""
+def elements_of(root: Element) -> list[Element]:
+    """All elements of a tree, parents first."""
     order = [root]
     for element in order:
         order.extend(x for x in element.children if isinstance(x, Element))
+    return order
+
+
+def drop_sides(root: Element) -> Element:
+    """Take out the marked elements, but not those that hold the article.
+
+    A name says little: "has-sidebar" may stand at the element around the whole page,
+    and some pages are one form. So an element stays if it has a main element, or more
+    text outside of links than everything that is not marked and the page has no article
+    element elsewhere.
+    """
+    order = elements_of(root)
+    for x in order:
+        if x.tag == "main":
+            _keep(x)
+    while marked := [x for x in order if x.side is not None]:
+        sizes = {}
+        for x in reversed(order):
+            parts = (len(c) - c.count(" ") if isinstance(c, str) else 0 if c.side is not None else sizes[c] for c in x.children)
+            sizes[x] = 0 if x.tag == "a" else sum(parts)
+        largest = max(marked, key=lambda x: sizes[x] / x.side)
+        article = any(x.tag in ("article", "main") and sizes[x] and not _inside_marked(x) for x in order)
+        if article or sizes[largest] <= largest.side * sizes[root]:
+            break
+        _keep(largest)
+    for x in order:
+        x.children = [Element("hr", x) if isinstance(c, Element) and c.side is not None else c for c in x.children]
+    return root
+
+
+def _inside_marked(element: Element | None) -> bool:
+    while element is not None and element.side is None:
+        element = element.parent
+    return element is not None
+
+
+def _keep(element: Element | None) -> None:
+    while element is not None:
+        element.side, element = None, element.parent
+
+
+def measure(root: Element) -> list[Element]:
+    """Set the counts and densities of all elements; returns them with parents first."""
+    order = elements_of(root)
     for element in reversed(order):
         for child in element.children:
             if isinstance(child, str):
@@ -218,11 +270,15 @@ def blocks_of(root: Element) -> Iterator[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for a null page or one without text."""
-    return "\n".join(blocks_of(densest(PageParser(html or "").root)))
+    return "\n".join(blocks_of(densest(drop_sides(PageParser(html or "").root))))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Per page: page_id, url, ``text`` (the article) and ``n_chars`` (its code points). Every row is kept."""
+    """Per page: page_id, url, ``text`` (the article) and ``n_chars`` (its code points).
+
+    Every row is kept and taken on its own. A null or blank page has an empty text; a long
+    one is read whole. Columns other than page_id, url and html are left out.
+    """
 
     @F.pandas_udf("string")
     def texts(html: pd.Series) -> pd.Series:
