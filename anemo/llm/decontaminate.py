@@ -9,7 +9,7 @@ the target recall asks for. Each match is verified by its exact edit distance.
 
 Windows of a benchmark item's size are placed wherever the text repeats one of
 the item's blocks. An item within the allowed edits always keeps a whole block,
-so no window that could match is passed over. Short items are looked up whole.
+so no window that could match is passed over. Short items are looked up whole, the shortest as lines of their own.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.words import PLAIN, run_hashes, text_codes
+from anemo.llm.words import PLAIN, plain_words, run_hashes, text_codes
 
 #: Words that an item's blocks have; items keep one whole block within the allowed edits.
 BLOCK = 3
@@ -32,6 +32,9 @@ BLOCK = 3
 #: Items with fewer words are found only without edits; an edit makes another question of them.
 LEAST_WORDS = 8
 
+#: Items with fewer words count only where they are a whole line; in running text they are common phrases.
+LEAST_INLINE = 4
+
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.2
 
@@ -69,10 +72,16 @@ class Items:
         found = [(key, words) for key, words in coded if len(words) >= LEAST_WORDS]
         #: For each number of words below LEAST_WORDS: the sorted hashes of the items with so many, and their keys.
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for size in range(1, LEAST_WORDS):
+        for size in range(LEAST_INLINE, LEAST_WORDS):
             whole = sorted((run_hashes(words, size)[0], key) for key, words in coded if len(words) == size)
             if whole:
                 self.short[size] = np.array([x[0] for x in whole], np.uint64), np.array([x[1] for x in whole], np.int64)
+        #: The keys of the shortest items by their words.
+        self.lines: dict[tuple[bytes, ...], list[int]] = {}
+        for key, text in rows:
+            words = plain_words(spaced(text))
+            if 0 < len(words) < LEAST_INLINE:
+                self.lines.setdefault(tuple(words), []).append(key)
         self.keys = np.array([key for key, _ in found], np.int64)
         self.words = [words for _, words in found]
         self.sizes = np.array([len(words) for words in self.words], np.int64)
@@ -148,6 +157,17 @@ class Items:
                 for key in keys[a:b].tolist():
                     yield owner, (key, place - int(bounds[owner]), size, 0)
 
+    def whole_lines(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """The shortest items that are a line of the text, each with its first place."""
+        found: dict[int, tuple[int, int, int, int]] = {}
+        place = 0
+        for line in (spaced(text) or "").split("\n"):
+            words = plain_words(line)
+            for key in self.lines.get(tuple(words), []) if len(words) < LEAST_INLINE else []:
+                found.setdefault(key, (key, place, len(words), 0))
+            place += len(words)
+        return list(found.values())
+
     def find(self, texts: list[np.ndarray]) -> list[list[tuple[int, int, int, int]]]:
         """Leaks in each text as (item_id, first word, words, edits), the closest place for each item.
 
@@ -203,7 +223,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, reca
 
     A document holds an item if some run of its words turns into the item's words
     with at most the share ``edits`` of them inserted, deleted or replaced.
-    Items of fewer than ``LEAST_WORDS`` words must stand in it unchanged. In scripts
+    Items of fewer than ``LEAST_WORDS`` words must stand in it unchanged, and those of
+    fewer than ``LEAST_INLINE`` words must be a whole line, so that an item such as
+    "the" is not found in every text. In scripts
     without blanks between words, such as Chinese or Thai, each character is a word.
     Punctuation and the case of A-Z do not count. There is one row for each
     document and item, with the closest place; equal documents are found alike.
@@ -232,6 +254,11 @@ def _item_passes(benchmark: DataFrame, edits: float, recall: float) -> Iterator[
 
 
 def _search(texts: pd.Series, known: Items) -> Iterator[list[tuple[int, int, int, int]]]:
+    found = _search_words(texts, known)
+    return (leaks + known.whole_lines(text) for text, leaks in zip(texts, found)) if known.lines else found
+
+
+def _search_words(texts: pd.Series, known: Items) -> Iterator[list[tuple[int, int, int, int]]]:
     held, size = [], 0
     for words in text_codes(map(spaced, texts), PLAIN):
         held.append(words)

@@ -111,12 +111,12 @@ def take(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     ).drop("_part", "epochs", "cut", "cut_share")
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", source_key(F.col("source")).alias("key"), _draw().alias("draw"), word_count(F.col("text")).alias("size"))
+def _sized(docs: DataFrame, draw: Column) -> DataFrame:
+    return docs.select("doc_id", source_key(F.col("source")).alias("key"), draw.alias("draw"), word_count(F.col("text")).alias("size"))
 
 
-def _draw() -> Column:
-    return sampling_key(quality_weight(F.col("text")), [F.col("doc_id")])
+def _draw(*identity: Column | str) -> Column:
+    return sampling_key(quality_weight(F.col("text")), [F.col("doc_id"), *identity])
 
 
 def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -134,7 +134,7 @@ def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     own. Rows that repeat a doc_id and source get the same share. An empty table
     gives an empty result.
     """
-    sized = materialize(_sized(docs))
+    sized = materialize(_sized(docs, _draw()))
     taken = take(sized, materialize(_plan(sized, weights, share, most)))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
@@ -142,13 +142,16 @@ def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixed corpus: every document as often as the mix holds it, with the columns of ``docs``.
 
-    Texts are not shuffled: each row is compared with its source's cut. The one
-    document per source in which the budget ends comes whole.
+    Texts are not shuffled: each row is compared with its source's cut. The document
+    in which a source's budget ends comes whole, and so do the rows equal to it in id and
+    text. Rows that only share their id, or have none, are drawn apart.
     """
-    sized = materialize(_sized(docs).drop("doc_id"))
-    cuts = materialize(_plan(sized, weights, share, most)).withColumnsRenamed({"key": "_key", "cut": "_cut"})
+    draw = _draw(F.xxhash64("text"))
+    sized = materialize(_sized(docs, draw).drop("doc_id"))
+    cuts = materialize(_plan(sized, weights, share, most))
+    cuts = cuts.select(F.col("key").alias("_source"), F.col("cut").alias("_cut"), F.col("epochs").alias("_epochs"))
     extra = F.coalesce((F.col("_draw") <= F.col("_cut")).cast("int"), F.lit(0))
-    drawn = docs.withColumns({"_key": source_key(F.col("source")), "_draw": _draw()})
-    repeated = drawn.join(cuts.select("_key", "_cut", "epochs"), "_key")
-    copies = F.explode(F.array_repeat(F.lit(0), (F.col("epochs") + extra).cast("int")))
+    drawn = docs.withColumns({"_key": source_key(F.col("source")), "_draw": draw})
+    repeated = drawn.join(cuts, F.col("_key") == F.col("_source"))
+    copies = F.explode(F.array_repeat(F.lit(0), (F.col("_epochs") + extra).cast("int")))
     return repeated.withColumn("_copy", copies).select(*docs.columns)

@@ -40,6 +40,9 @@ STOP_WORDS = {
 #: Letters of the scripts in which these languages are written.
 LATIN = "[A-Za-z\u00c0-\u024f]"
 
+#: Letters of scripts without blanks between words: Thai to Khmer, kana, Chinese characters.
+UNSPACED = r"[\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3005}-\x{3007}\x{3040}-\x{30ff}\x{3400}-\x{4dbf}\x{4e00}-\x{9fff}\x{20000}-\x{3ffff}]"
+
 #: Windows of this many words count as repeated text when they occur twice.
 WINDOW = 3
 
@@ -159,3 +162,20 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     for rule in rules:
         verdict = verdict & rule.holds(lang, F.coalesce(latin, F.lit(False)))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict)
+
+
+def space_letters(text: Column) -> Column:
+    """The text with a blank after every two letters of scripts without blanks, about the length of a word there."""
+    pairs = F.regexp_replace(text, f"({UNSPACED}{{2}})(?={UNSPACED}{{2}})", "$1 ")
+    return F.when(text.rlike(UNSPACED), pairs).otherwise(text)
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns as they are, whatever their names.
+
+    Texts in scripts without blanks between words are measured in words of two letters.
+    """
+    own = docs.withColumnsRenamed({name: f"_own_{name}" for name in docs.columns})
+    lang = F.col("_own_lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    rated = apply_rules(own.withColumns({"_text": space_letters(F.col("_own_text")), "lang": lang}), text="_text")
+    return rated.where("kept").select(*(F.col(f"_own_{name}").alias(name) for name in docs.columns))
