@@ -46,14 +46,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def drop_materialized(spark: SparkSession) -> int:
-    """Delete every copy that ``materialize`` stored in this process; returns how many there were.
+def stored_copies() -> int:
+    """How many copies ``materialize`` has stored in this process and not yet dropped."""
+    return len(_STORED)
 
-    Frames that still read such a copy fail afterwards, so a long-running session
-    calls this once it has written or collected its results.
+
+def drop_materialized(spark: SparkSession, since: int = 0, keep_last: int = 0) -> int:
+    """Delete the copies that ``materialize`` stored in this process; returns how many there were.
+
+    ``since``, an earlier ``stored_copies()``, spares older copies, and ``keep_last``
+    the newest ones. Frames that still read a deleted copy fail afterwards, so a
+    long-running session calls this once it has written or collected its results.
     """
-    dropped = 0
-    while _STORED:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+    dropped, chosen = 0, _STORED[since : len(_STORED) - keep_last]
+    del _STORED[since : len(_STORED) - keep_last]
+    for stored in chosen:
+        path = spark._jvm.org.apache.hadoop.fs.Path(stored)
         dropped += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return dropped

@@ -7,24 +7,22 @@ before kept, and its result is written as Parquet and read again for the next.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from anemo.llm import quality_rules
 from anemo.llm.decontaminate import drop_leaks
 from anemo.llm.mixing import mix_documents
-from anemo.llm.quality_rules import apply_rules
 from anemo.llm.sharding import assign_shards
 from anemo.llm.simhash import drop_near_duplicates
 from anemo.llm.tables import read_text_table
-from anemo.operators.lineage import shared_dir
+from anemo.operators.lineage import drop_materialized, materialize, stored_copies
 
 SHARDS = 40
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    return apply_rules(docs).where("kept").select(*docs.columns)
+    return quality_rules.keep_good(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; intermediate results go to the cluster's shared folder."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    folder = f"{shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
-    for k, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{k}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """All stages over the documents of ``sf_dir``.
+
+    Intermediate results go to the cluster's shared folder and are deleted at the end.
+    """
+    docs, before = read_text_table(spark, sf_dir, "documents"), stored_copies()
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    drop_materialized(spark, since=before, keep_last=1)
     return docs
