@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,18 +21,57 @@ from anemo.llm.words import plain_words
 #: Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices as (label, key phrase, text). Every word of the key phrase must stand in the text.
-NOTICES = (
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "mit license", "licensed under the mit license"),
+#: Names of each licence. A name has to stand in the text word by word.
+NAMES = {
+    "mit": ("mit license", "mit licence"),
+    "apache": ("apache license", "apache licence", "apache software license"),
+    "gpl": ("general public license", "general public licence", "gnu gpl"),
+    "lgpl": ("lesser general public license", "library general public license", "gnu lgpl"),
+    "agpl": ("affero general public license", "gnu agpl"),
+    "bsd": ("bsd license", "bsd licence", "bsd style license", "2 clause bsd", "3 clause bsd", "bsd 2 clause", "bsd 3 clause"),
+    "mpl": ("mozilla public license", "mozilla public licence"),
+    "epl": ("eclipse public license", "eclipse public licence"),
+    "isc": ("isc license", "isc licence"),
+    "zlib": ("zlib license", "zlib licence", "zlib libpng license"),
+    "boost": ("boost software license",),
+    "artistic": ("artistic license",),
+    "unlicense": ("the unlicense", "unlicense org"),
+    "cc0": ("cc0 1 0", "cc0 license", "creative commons zero", "creative commons cc0", "creativecommons org publicdomain zero"),
+}
+
+#: Identifiers after "SPDX-License-Identifier:", as words without version.
+IDENTIFIERS = {
+    "mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "bsd": "bsd", "mpl": "mpl", "epl": "epl",
+    "isc": "isc", "zlib": "zlib", "boost": "bsl", "artistic": "artistic", "unlicense": "unlicense", "cc0": "cc0",
+}
+
+#: The parts that a Creative Commons licence may add to "by", with their written-out names.
+CC_PARTS = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+CC_LICENCES = ("by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd")
+
+#: Texts and standard headers as (label, key phrase, text). Every word of the key phrase has to stand in place.
+TEXTS = (
     (
         "mit",
         "permission is hereby granted free of charge",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction",
     ),
-    ("apache", "apache license", "licensed under the apache license version 2 0"),
-    ("gpl", "general public license", "this work is licensed under the gnu general public license version 3"),
+    (
+        "mit",
+        "permission is hereby granted free of charge",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions the above copyright "
+        "notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "apache",
+        "apache license",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
+        "the license you may obtain a copy of the license at",
+    ),
     (
         "gpl",
         "general public license",
@@ -45,18 +85,55 @@ NOTICES = (
         "the following conditions are met",
     ),
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "cc by 4", "licensed under cc by 4 0"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "creative commons attribution", "licensed under a creative commons attribution 4 0 international license"),
+    (
+        "isc",
+        "with or without fee is hereby granted",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "zlib",
+        "permission is granted to anyone to use this software",
+        "in no event will the authors be held liable for any damages arising from the use of this software permission is "
+        "granted to anyone to use this software for any purpose including commercial applications",
+    ),
+    (
+        "boost",
+        "permission is hereby granted free of charge to any person or organization",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ),
+    (
+        "unlicense",
+        "free and unencumbered software",
+        "this is free and unencumbered software released into the public domain",
+    ),
 )
 
 
+def known_notices() -> Iterator[tuple[str, str, str]]:
+    """All texts, names and identifiers as (label, key phrase, text)."""
+    yield from TEXTS
+    for label, names in NAMES.items():
+        yield from ((label, name, name) for name in names)
+    for label, word in IDENTIFIERS.items():
+        yield label, f"spdx license identifier {word}", f"spdx license identifier {word}"
+    for licence in CC_LICENCES:
+        label = "cc-" + licence.replace(" ", "-")
+        written = " ".join(["creative commons attribution", *(CC_PARTS[part] for part in licence.split()[1:])])
+        for name in (f"cc {licence}", f"creativecommons org licenses {licence}", written):
+            yield label, name, name
+
+
+#: Words that make another licence of a Creative Commons name that they follow.
+CC_FURTHER = frozenset(" ".join([*CC_PARTS, *CC_PARTS.values(), "non noderivs share no"]).encode().split())
+
+
 class NoticeIndex:
     """Word positions of all notices; words that few notices share are looked up first."""
 
-    def __init__(self, notices: tuple[tuple[str, str, str], ...] = NOTICES, phrases: dict[str, str] = PHRASES, rare: int = 4) -> None:
-        self.notices = [(label, key.encode().split(), text.encode().split()) for label, key, text in notices]
+    def __init__(self, notices: Iterable[tuple[str, str, str]] | None = None, phrases: dict[str, str] = PHRASES, rare: int = 4) -> None:
+        self.notices = [(label, key.encode().split(), text.encode().split()) for label, key, text in notices or known_notices()]
         self.phrases = [(phrase.encode().split(), label) for phrase, label in phrases.items()]
         self.rare = rare
         self.places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
@@ -91,7 +168,10 @@ class NoticeIndex:
         for k, begins in starts.items():
             label, key, notice = self.notices[k]
             for begin in begins:
-                inside = words[max(0, begin) : begin + len(notice)]
+                end = begin + len(notice)
+                if label.startswith("cc-") and end < len(words) and words[end] in CC_FURTHER:
+                    continue
+                inside = words[max(0, begin) : end]
                 share = sum(a == b for a, b in zip(notice[max(0, -begin) :], inside)) / len(notice)
                 if share > best.get(label, 0.0) and _holds(inside, key):
                     best[label] = share
