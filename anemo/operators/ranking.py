@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemo.operators.joins import join_small
+from anemo.operators.lineage import materialize
 
 
 def rank_within_groups(
@@ -43,7 +44,8 @@ def rank_within_groups(
     """
     ranked_rows = df.where(F.col(value).isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = ranked_rows.groupBy(*group).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
+    # Stored, because both branches below have to see the same approximate cut points.
+    cuts = materialize(ranked_rows.groupBy(*group).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts")))
     with_cuts = join_small(ranked_rows, cuts, group, "inner", known_rows=groups_bound)
     better = (lambda c: c > F.col(value)) if descending else (lambda c: c < F.col(value))
     bucketed = with_cuts.withColumn("_bucket", F.size(F.filter("_cuts", better))).drop("_cuts")
