@@ -141,9 +141,18 @@ class NoticeIndex:
             for at, word in enumerate(words):
                 self.places[word].append((k, at))
         self.idf = {word: math.log(len(self.notices) / len({k for k, _ in hits})) for word, hits in self.places.items()}
-        #: Every notice and phrase has one of these words, so a text without them holds none.
-        self.signs = frozenset(max(words, key=lambda w: self.idf.get(w, 0)) for words in [key for _, key, _ in self.notices])
-        self.signs |= {max(words, key=lambda w: self.idf.get(w, math.inf)) for words, _ in self.phrases}
+        #: The words of every key phrase by their rarest. A text without all of one's words holds no licence.
+        self.needed: dict[bytes, list[frozenset[bytes]]] = defaultdict(list)
+        for words in [key for _, key, _ in self.notices] + [words for words, _ in self.phrases]:
+            self.needed[max(words, key=lambda w: (not w.isdigit(), self.idf.get(w, math.inf)))].append(frozenset(words))
+        self.signs = frozenset(self.needed)
+
+    def may_hold(self, words: list[bytes]) -> bool:
+        """Whether all words of some key phrase are among these."""
+        if self.signs.isdisjoint(words):
+            return False
+        present = frozenset(words)
+        return any(key <= present for sign in self.signs & present for key in self.needed[sign])
 
     def phrase_places(self, words: list[bytes], where: dict[bytes, list[int]]) -> list[tuple[int, str]]:
         """Start and label of every place at which a phrase's words stand side by side."""
@@ -185,7 +194,7 @@ def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
 def scan(text: str | None, index: NoticeIndex, least: float = 0.6) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     words = plain_words(text)
-    if index.signs.isdisjoint(words):
+    if not index.may_hold(words):
         return len(words), 0, None, None, "", "", 0.0
     where: dict[bytes, list[int]] = defaultdict(list)
     for at, word in enumerate(words):
