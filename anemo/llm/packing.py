@@ -80,16 +80,18 @@ class WordIds:
                     yield b"".join(done)
                     done = []
 
-    def _pack_windows(self, parts: list[str]) -> Iterator[bytes]:
+    def _pack_windows(self, parts: list[str]) -> list[bytes]:
         split = [_lower(part).replace("\n", " ").split(" ") for part in parts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         self._learn(new)
-        yield from [b"".join(map(self.known.__getitem__, words)) for words in split]
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > KNOWN_CHARS:
-                del self.known[word]
+                self.known.pop(word.rstrip(CLOSING), None)
+                self.known.pop(word, None)
+        return packed
 
     def _learn(self, new: set[str]) -> None:
         """Ids of new words. Closing marks are taken off first, so most of what is left is known or letters alone."""

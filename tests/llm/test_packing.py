@@ -32,6 +32,14 @@ def test_ids_of_words_equal_those_of_whole_texts(tokenizer_file, monkeypatch):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(definition).pack(texts)] == whole
 
 
+def test_long_words_are_not_remembered(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        ids = WordIds(file.read())
+    long = "sea" * 1000
+    assert len(set(ids.pack([f"book {long}, {long}", f"book {long}, {long}"]))) == 1
+    assert "book" in ids.known and max(map(len, ids.known)) <= packing.KNOWN_CHARS
+
+
 @pytest.mark.parametrize("limits", [Limits(100), Limits(100, documents=3), Limits(100, attention=2500)])
 def test_best_fit_keeps_every_limit(limits):
     draw = np.random.default_rng(2)
