@@ -45,3 +45,16 @@ def test_a_restarted_stream_reads_a_file_with_an_old_time(spark, scratch_dir):
         rows = csv_files.run_csv_ingest(spark, landing, out, checkpoint).collect()
         assert sorted((r.turbine_id, r.line_no) for r in rows) == [(k, 2) for k in range(1, turbine + 1)]
     assert all(r.source_file.endswith(f"group{r.turbine_id}/readings.csv") for r in rows)
+
+
+def test_many_small_files_take_one_micro_batch(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    for k in range(60):
+        with open(os.path.join(landing, f"{k}.csv"), "w") as file:  # made-up readings
+            file.write(f"timestamp,turbine_id,wind_speed,wind_direction,power_output\n2024-03-01 00:00:00,{k},5.0,90,1.5\n")
+    lookups = spark.conf.get(csv_files.LOOKUP_TASKS)
+    found = csv_files.run_csv_ingest(spark, landing, out, checkpoint)
+    assert sorted(row.turbine_id for row in found.collect()) == list(range(60))
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
+    assert spark.conf.get(csv_files.LOOKUP_TASKS) == lookups
