@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from anemo.operators import timeline
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
+from anemo.plans.cleaning import clean_readings
 from anemo.sources.tables import READINGS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -69,3 +70,12 @@ def test_salted_top_k_with_one_dominant_group(spark):
         for rank, (_, i) in enumerate(sorted(((-h, i) for s, i, h in rows if s == site))[:3])
     )
     assert got == brute
+
+
+def test_cleaning_tasks_grow_with_the_slots(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "SLOTS_PER_TASK", 500)
+    rows = [(T0 + dt.timedelta(hours=99 * k), e, 5.0, 10, 1.0, "f", T0) for e in range(100) for k in range(2)]
+    run = clean_readings(spark.createDataFrame(rows, READINGS_SCHEMA))
+    sizes = run.full.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 100 * 100
+    assert len(sizes) > 10 and sizes.max() <= 2000
