@@ -38,6 +38,8 @@ BATCH_COL = "batch_id"
 DAY_COL = "event_date"
 # Readings landing more than this many hours after their event time are dropped.
 LATENESS_HOURS = 72
+# Raw rows that one task writes when a batch is too large for one round of tasks.
+ROWS_PER_WRITE = 1_000_000
 # Silence, in seconds, that ends a reporting session.
 SESSION_GAP_SECONDS = 3 * 3600
 
@@ -94,7 +96,8 @@ class ReadingsLedger:
         stored = _read_or_none(spark, self.raw_path)
         if stored is None:
             return best
-        days = [r[0] for r in best.select(DAY_COL).distinct().collect()]
+        # Deduplicating keeps every key, so the days need not wait for it.
+        days = [r[0] for r in candidates.select(utc_date("timestamp")).distinct().collect()]
         earlier = stored.where(F.col(DAY_COL).isin(days) & (F.col(BATCH_COL) < batch_id)).select("turbine_id", "timestamp")
         return best.join(earlier, ["turbine_id", "timestamp"], "left_anti")
 
@@ -104,7 +107,9 @@ class ReadingsLedger:
         batch = batch.persist()
         try:
             kept = self.kept_rows(spark, batch, batch_id).withColumn(BATCH_COL, F.lit(batch_id)).persist()
-            _overwrite(kept, self.raw_path, [DAY_COL, BATCH_COL])
+            # Each task writes a file for every day it holds, so there are only as many as the rows need.
+            tasks = max(spark.sparkContext.defaultParallelism, kept.count() // ROWS_PER_WRITE)
+            _overwrite(kept.coalesce(tasks), self.raw_path, [DAY_COL, BATCH_COL])
             for name, build in self.outputs.items():
                 part = build(batch, kept).withColumn(BATCH_COL, F.lit(batch_id))
                 _overwrite(part, self.output_path(name), [BATCH_COL])
