@@ -79,3 +79,19 @@ def test_cleaning_tasks_grow_with_the_slots(spark, monkeypatch):
     sizes = run.full.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 100 * 100
     assert len(sizes) > 10 and sizes.max() <= 2000
+
+
+def test_copies_go_before_the_shuffle_only_where_an_entity_has_very_many(spark, monkeypatch):
+    df = _hot_readings(spark)
+
+    def slots():
+        found = clean_readings(df).slots
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        return plan[plan.index("REPARTITION_BY_NUM") :], sorted(found.collect(), key=str)
+
+    before_shuffle, rows = slots()
+    assert "Sort" not in before_shuffle and "Window" not in before_shuffle
+    monkeypatch.setattr(timeline, "COPIES_PER_TASK", 500)
+    before_shuffle, again = slots()
+    assert "WindowGroupLimit" in before_shuffle
+    assert rows == again
