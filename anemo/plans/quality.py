@@ -376,40 +376,25 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     present and equal; runs of at least ``STUCK_MIN_HOURS`` are reported. Zero
     power is left out, since a stopped turbine legitimately reports 0.
     """
-    run = clean_tables(spark, data_dir)
-    step = ((micros("timestamp") - F.lit(run.bounds.start_micros or 0)) / F.lit(run.bounds.step_micros)).cast("long")
-    # One pass over the slots: unpivot the three measures, then one window per
-    # (turbine, measure) on the existing turbine partitioning.
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                for m in ("wind_speed", "wind_direction", "power_output")
-            ]
-        )
-    ).alias("_cell")
-    long = run.slots.select("turbine_id", "timestamp", step.alias("_step"), cells).select(
-        "turbine_id", "timestamp", "_step", "_cell.measure", "_cell.value"
-    )
-    usable = F.col("value").isNotNull() & ~F.isnan("value") & ((F.col("measure") != "power_output") | (F.col("value") != 0))
-    present = long.where(usable)
-    w = Window.partitionBy("turbine_id", "measure").orderBy("_step")
-    prev_value = F.lag("value").over(w)
-    prev_step = F.lag("_step").over(w)
-    # A run starts where the value changes or an hour without a usable value intervenes.
-    starts = F.when(prev_value.isNull() | (prev_value != F.col("value")) | (prev_step != F.col("_step") - 1), 1).otherwise(0)
-    numbered = present.withColumn("_start", starts).withColumn(
-        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    runs = numbered.groupBy("turbine_id", "measure", "_run").agg(
-        F.min("value").alias("value"),
-        F.min("timestamp").alias("run_start"),
-        F.max("timestamp").alias("run_end"),
-        F.count(F.lit(1)).alias("hours"),
-    )
-    return runs.where(F.col("hours") >= STUCK_MIN_HOURS).select(
-        "turbine_id", "measure", "value", "run_start", "run_end", "hours"
-    )
+    slots = clean_tables(spark, data_dir).slots
+    # Every hour has a slot, so a run goes on where the slot before has the same value. One
+    # sort serves the three measures, and only the last slot of each long run is unpivoted.
+    hours = Window.partitionBy("turbine_id").orderBy("timestamp")
+    so_far = hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measures = ("wind_speed", "wind_direction", "power_output")
+    values, goes_on, starts, runs = {}, {}, {}, []
+    for m in measures:
+        value = F.col(m).cast("double")
+        usable = value.isNotNull() & ~F.isnan(value) & (F.lit(m != "power_output") | (value != 0))
+        values[f"_{m}"] = F.when(usable, value)
+        goes_on[f"_{m}_on"] = F.coalesce(F.lag(f"_{m}").over(hours) == F.col(f"_{m}"), F.lit(False))
+        starts[f"_{m}_start"] = F.last(F.when(~F.col(f"_{m}_on"), F.col("timestamp")), ignorenulls=True).over(so_far)
+        starts[f"_{m}_ends"] = ~F.coalesce(F.lead(f"_{m}_on").over(hours), F.lit(False))
+        length = ((micros("timestamp") - micros(f"_{m}_start")) / MICROS_PER_HOUR + 1).cast("long")
+        run = F.struct(F.lit(m).alias("measure"), F.col(f"_{m}").alias("value"), F.col(f"_{m}_start").alias("run_start"), F.col("timestamp").alias("run_end"), length.alias("hours"))
+        runs.append(F.when(F.col(f"_{m}").isNotNull() & F.col(f"_{m}_ends") & (length >= STUCK_MIN_HOURS), run))
+    marked = slots.select("turbine_id", "timestamp", *(v.alias(k) for k, v in values.items())).withColumns(goes_on).withColumns(starts)
+    return marked.select("turbine_id", F.explode(F.array_compact(F.array(*runs))).alias("_run")).select("turbine_id", "_run.*")
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from anemo.operators import timeline
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
+from anemo.plans import quality
 from anemo.plans.cleaning import clean_readings
 from anemo.sources.tables import READINGS_SCHEMA
 
@@ -95,3 +96,9 @@ def test_copies_go_before_the_shuffle_only_where_an_entity_has_very_many(spark,
     before_shuffle, again = slots()
     assert "WindowGroupLimit" in before_shuffle
     assert rows == again
+
+
+def test_stuck_runs_sort_each_slot_once(spark, sf_tiny):
+    plan = quality.stuck_sensor_runs(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    # parents come first: measures are unpivoted after the windows, not before
+    assert plan.index("Generate") < plan.index("Window")
