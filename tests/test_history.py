@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from anemo.operators.changes import changed_rows
+from anemo.operators.changes import changed_rows, differing_parts
 from anemo.operators.regimes import best_cuts, steady_regimes
 from anemo.plans import history as H
 from anemo.plans import history_sql as S
@@ -40,6 +40,14 @@ def test_changes_of_equal_and_repeated_rows(spark):
     assert sorted(map(tuple, changed_rows(before, after, "day", "id").collect()), key=str) == sorted(expected, key=str)
 
 
+def test_only_changed_entity_days_are_compared_row_by_row(spark):
+    """One entity in a hundred changes, but on every day and in every group of entities."""
+    before = spark.range(20_000).selectExpr("date_add(date'2024-05-01', int(id % 4)) as day", "id div 4 as id", "1.0D as value")
+    after = before.withColumn("value", F.when(F.col("id") % 100 == 0, 2.0).otherwise(F.col("value")))
+    assert differing_parts(before, after, "day", "id").count() == 4 * 50
+    assert changed_rows(before, after, "day", "id").count() == 2 * 4 * 50
+
+
 def error_of(days: list[tuple[float, float]]) -> float:
     ratio = sum(a * e for a, e in days) / sum(e * e for _, e in days)
     return sum((a - ratio * e) ** 2 for a, e in days)
