@@ -50,8 +50,12 @@ def load_lines(
     earliest landed one is new, then by file and line; the others are duplicates.
     """
     raw_path, quarantine_path = f"{folder}/readings", f"{folder}/quarantine"
+    # Parsing costs far more than the rest, and five steps need its result, so it is stored.
+    is_data = ((F.col("line_no") > 1) & (F.col("_text") != "")).alias("_is_data")
     tagged = csv_lines.split_fields(lines).withColumn("reason", csv_lines.quarantine_reason())
-    data = tagged.where((F.col("line_no") > 1) & (F.col("_text") != ""))
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    tagged = materialize(tagged.select(*csv_lines.typed_columns(), *LANDING_ORDER, bad_line, "reason", is_data))
+    data = tagged.where("_is_data")
 
     bad = data.where("reason is not null").select(*LANDING_ORDER, "line", "reason")
     known = read_stored(spark, quarantine_path)
@@ -59,7 +63,7 @@ def load_lines(
         bad = bad.join(known, LANDING_ORDER, "left_anti")
     bad.write.mode("append").parquet(quarantine_path)
 
-    usable = data.where("reason is null").select(*csv_lines.typed_columns(), *LANDING_ORDER)
+    usable = data.where("reason is null").drop("line", "reason", "_is_data")
     upsert_batch(spark, raw_path, usable, order_by=LANDING_ORDER)
     stored = read_stored(spark, raw_path)
     if stored is None:
@@ -69,12 +73,11 @@ def load_lines(
     publish(spark, run.cleaned, run.bounds.days, database, threshold)
 
     day = utc_date("landed_at").alias("landed_date")
-    is_data = (F.col("line_no") > 1) & (F.col("_text") != "")
     landed = tagged.groupBy(day).agg(
         F.count_distinct("source_file").alias("files"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & F.col("reason").isNotNull()).alias("quarantined_lines"),
-        F.count_if(is_data & F.col("reason").isNull()).alias("_usable"),
+        F.count_if("_is_data").alias("data_lines"),
+        F.count_if(F.col("_is_data") & F.col("reason").isNotNull()).alias("quarantined_lines"),
+        F.count_if(F.col("_is_data") & F.col("reason").isNull()).alias("_usable"),
     )
     loaded = stored.join(usable.select("source_file", "line_no"), ["source_file", "line_no"], "left_semi")
     new = loaded.groupBy(day).agg(F.count(F.lit(1)).alias("_new"), F.count_distinct("event_date").alias("_days"))

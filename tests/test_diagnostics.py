@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from anemo.plans import comparisons, forecast
 from anemo.plans.cleaning import daily_turbine_summary
@@ -107,3 +108,20 @@ def test_log_counts_the_readings_of_its_own_files(spark, scratch_dir):
         log = load_lines(spark, landed_files(spark, f"{folder}/{name}"), f"{scratch_dir}/store", database="log_test").collect()
         logs.append([(row.duplicate_readings, row.new_readings) for row in log])
     assert logs == [[(0, 24)], [(0, 24)]]
+
+
+def test_daily_load_parses_each_line_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(line: str) -> str:
+        read.add(1)
+        return line
+
+    # Readings made up for the test, one of them without a turbine.
+    texts = ["timestamp,turbine_id,wind_speed,wind_direction,power_output", "2024-03-01 00:00:00,1,5.0,10,1.0", "2024-03-01 01:00:00,,5.0,10,1.0"]
+    landed = dt.datetime(2024, 3, 2)
+    lines = spark.createDataFrame([("a.csv", k, text, landed) for k, text in enumerate(texts, 1)], "source_file string, line_no long, line string, landed_at timestamp")
+    counted = lines.withColumn("line", F.udf(count, "string").asNondeterministic()("line"))
+    (row,) = load_lines(spark, counted, f"{scratch_dir}/store", database="once_test").collect()
+    assert (row.data_lines, row.quarantined_lines, row.new_readings) == (2, 1, 1)
+    assert read.value == len(texts)
