@@ -98,6 +98,16 @@ def test_copies_go_before_the_shuffle_only_where_an_entity_has_very_many(spark,
     assert rows == again
 
 
+def test_no_task_sorts_what_it_scans_where_an_entity_has_very_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "COPIES_PER_TASK", 500)
+    plan = clean_readings(_hot_readings(spark)).slots._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [k for k, line in enumerate(plan) if "Scan " in line]
+    assert len(scans) >= 3
+    for k in scans:
+        shuffle = next(i for i in range(k, -1, -1) if "Exchange" in plan[i] or "Union" in plan[i])
+        assert not [line for line in plan[shuffle:k] if "Sort" in line or "Window" in line]
+
+
 def test_stuck_runs_sort_each_slot_once(spark, sf_tiny):
     plan = quality.stuck_sensor_runs(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     # parents come first: measures are unpivoted after the windows, not before
