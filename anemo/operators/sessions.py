@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from anemo.functions.time import MICROS_PER_SECOND, micros
 
 
-def bucket_summaries(df: DataFrame, entity: str, time: str, gap_seconds: int) -> DataFrame:
-    """Per (entity, bucket): ``first``, ``last`` and ``readings``; buckets are ``gap_seconds`` long."""
+def bucket_summaries(df: DataFrame, entity: str, time: str, gap_seconds: int, within: list[str] | None = None) -> DataFrame:
+    """Per (entity, bucket): ``first``, ``last`` and ``readings``; buckets are ``gap_seconds`` long.
+
+    ``within`` names columns that ``df`` is partitioned by beside ``entity``, which saves a
+    shuffle. A bucket may then have a row for each of their values, to be merged.
+    """
     bucket = F.floor(micros(time) / F.lit(gap_seconds * MICROS_PER_SECOND)).cast("long")
-    return df.groupBy(entity, bucket.alias("bucket")).agg(
+    return df.groupBy(entity, *(within or []), bucket.alias("bucket")).agg(
         F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("readings")
-    )
+    ).drop(*(within or []))
 
 
 def merge_bucket_summaries(parts: DataFrame, entity: str) -> DataFrame:

@@ -32,6 +32,7 @@ from anemo.functions.numeric import is_valid_non_negative
 from anemo.functions.time import MICROS_PER_HOUR, floor_to_step, micros, utc_date
 from anemo.operators import timeline
 from anemo.operators.sessions import bucket_summaries
+from anemo.operators.spec import TURBINE
 from anemo.sources.tables import READINGS_SCHEMA
 
 BATCH_COL = "batch_id"
@@ -40,6 +41,8 @@ DAY_COL = "event_date"
 LATENESS_HOURS = 72
 # Raw rows that one task writes when a batch is too large for one round of tasks.
 ROWS_PER_WRITE = 1_000_000
+# Rows of a batch that one task sorts to find first arrivals.
+ROWS_PER_SORT = 250_000
 # Silence, in seconds, that ends a reporting session.
 SESSION_GAP_SECONDS = 3 * 3600
 
@@ -90,16 +93,22 @@ class ReadingsLedger:
         return batch.withColumn("_outcome", outcome)
 
     def kept_rows(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of this batch kept for the raw table: first arrival of keys not stored earlier."""
-        candidates = self.classify(batch).where(F.col("_outcome").isNull()).drop("_outcome")
-        best = timeline.dedupe_readings(candidates).withColumn(DAY_COL, utc_date("timestamp"))
-        stored = _read_or_none(spark, self.raw_path)
-        if stored is None:
-            return best
-        # Deduplicating keeps every key, so the days need not wait for it.
-        days = [r[0] for r in candidates.select(utc_date("timestamp")).distinct().collect()]
-        earlier = stored.where(F.col(DAY_COL).isin(days) & (F.col(BATCH_COL) < batch_id)).select("turbine_id", "timestamp")
-        return best.join(earlier, ["turbine_id", "timestamp"], "left_anti")
+        """Rows of this batch kept for the raw table: first arrival of keys not stored earlier.
+
+        They are shuffled once, by turbine and day, together with the keys stored for the
+        same days. The partial outputs group by turbine within a day and need no other shuffle.
+        """
+        candidates = self.classify(batch).where(F.col("_outcome").isNull()).drop("_outcome").withColumn(DAY_COL, utc_date("timestamp"))
+        days = {day: rows for day, rows in candidates.groupBy(DAY_COL).count().collect()}
+        rows, stored = candidates.withColumn("_new", F.lit(True)), _read_or_none(spark, self.raw_path)
+        if stored is not None:
+            earlier = stored.where(F.col(DAY_COL).isin(list(days)) & (F.col(BATCH_COL) < batch_id))
+            rows = rows.unionByName(earlier.select("turbine_id", "timestamp", DAY_COL, F.lit(False).alias("_new")), allowMissingColumns=True)
+        tasks = max(spark.sparkContext.defaultParallelism, sum(days.values()) // ROWS_PER_SORT)
+        dealt = rows.repartition(tasks, "turbine_id", DAY_COL)
+        # A stored row comes first, so its key is not new.
+        first = timeline.dedupe_readings(dealt, ["turbine_id", DAY_COL, "timestamp"], ["_new", *TURBINE.dedupe_order])
+        return first.where("_new").drop("_new")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: write this batch's raw rows and partial outputs."""
@@ -112,7 +121,7 @@ class ReadingsLedger:
             _overwrite(kept.coalesce(tasks), self.raw_path, [DAY_COL, BATCH_COL])
             for name, build in self.outputs.items():
                 part = build(batch, kept).withColumn(BATCH_COL, F.lit(batch_id))
-                _overwrite(part, self.output_path(name), [BATCH_COL])
+                _overwrite(part.coalesce(tasks), self.output_path(name), [BATCH_COL])
             for name, build in self.followers.items():
                 part = build(spark, self, batch_id, kept).withColumn(BATCH_COL, F.lit(batch_id))
                 _overwrite(part, self.output_path(name), [BATCH_COL])
@@ -159,26 +168,28 @@ class ReadingsLedger:
 def hourly_partials(batch: DataFrame, kept: DataFrame) -> DataFrame:
     """Per (clock hour, turbine): readings, valid power count and sum."""
     valid = F.when(is_valid_non_negative("power_output"), F.col("power_output"))
-    return kept.groupBy(floor_to_step("timestamp", 3600).alias("window_start"), "turbine_id").agg(
+    hours = kept.groupBy("turbine_id", DAY_COL, floor_to_step("timestamp", 3600).alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count(valid).alias("valid"), F.sum(valid).alias("power")
     )
+    return hours.select("window_start", "turbine_id", "readings", "valid", "power")
 
 
 def daily_partials(batch: DataFrame, kept: DataFrame) -> DataFrame:
     """Per (turbine, UTC day): readings, valid power count, sum, min and max."""
     valid = F.when(is_valid_non_negative("power_output"), F.col("power_output"))
-    return kept.groupBy("turbine_id", F.col(DAY_COL).alias("window_date")).agg(
+    days = kept.groupBy("turbine_id", DAY_COL).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(valid).alias("valid"),
         F.sum(valid).alias("power"),
         F.min(valid).alias("min_power"),
         F.max(valid).alias("max_power"),
     )
+    return days.withColumnRenamed(DAY_COL, "window_date")
 
 
 def session_partials(batch: DataFrame, kept: DataFrame) -> DataFrame:
     """Per (turbine, gap-long bucket): first and last reading time and readings."""
-    return bucket_summaries(kept, "turbine_id", "timestamp", SESSION_GAP_SECONDS)
+    return bucket_summaries(kept, "turbine_id", "timestamp", SESSION_GAP_SECONDS, within=[DAY_COL])
 
 
 def audit_partials(ledger: ReadingsLedger) -> Callable[[DataFrame, DataFrame], DataFrame]:
