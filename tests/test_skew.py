@@ -12,6 +12,7 @@ from anemo.operators import timeline
 from anemo.operators.ranking import rank_within_groups, top_k_per_group
 from anemo.plans import quality
 from anemo.plans.cleaning import clean_readings
+from anemo.sources import tables
 from anemo.sources.tables import READINGS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -112,3 +113,14 @@ def test_stuck_runs_sort_each_slot_once(spark, sf_tiny):
     plan = quality.stuck_sensor_runs(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     # parents come first: measures are unpivoted after the windows, not before
     assert plan.index("Generate") < plan.index("Window")
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_file(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 20_000, raising=False)
+    rows = _hot_readings(spark).coalesce(1)
+    rows.write.option("parquet.block.size", 10_000).option("parquet.page.size", 1_000).parquet(f"{scratch_dir}/turbine_readings.parquet")
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = tables.readings(spark, scratch_dir)
+    assert found.rdd.getNumPartitions() > 1
+    assert sorted(found.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
