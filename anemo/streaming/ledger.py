@@ -118,13 +118,14 @@ class ReadingsLedger:
             kept = self.kept_rows(spark, batch, batch_id).withColumn(BATCH_COL, F.lit(batch_id)).persist()
             # Each task writes a file for every day it holds, so there are only as many as the rows need.
             tasks = max(spark.sparkContext.defaultParallelism, kept.count() // ROWS_PER_WRITE)
-            _overwrite(kept.coalesce(tasks), self.raw_path, [DAY_COL, BATCH_COL])
             for name, build in self.outputs.items():
                 part = build(batch, kept).withColumn(BATCH_COL, F.lit(batch_id))
                 _overwrite(part.coalesce(tasks), self.output_path(name), [BATCH_COL])
             for name, build in self.followers.items():
                 part = build(spark, self, batch_id, kept).withColumn(BATCH_COL, F.lit(batch_id))
                 _overwrite(part, self.output_path(name), [BATCH_COL])
+            # Comes last: Spark forgets cached rows that were computed from a folder once it writes there.
+            _overwrite(kept.coalesce(tasks), self.raw_path, [DAY_COL, BATCH_COL])
             kept.unpersist()
         finally:
             batch.unpersist()
